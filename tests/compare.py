@@ -64,16 +64,25 @@ def _rows(pdf: pd.DataFrame, columns):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__) if v is None else "", v if v is not None else 0)
-                 if not isinstance(v, (float, int)) else (v is None, "", float(v)) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((3, 0.0, ""))
+        elif isinstance(v, (bool, int, float)):
+            out.append((0, round(float(v), 6), ""))
+        elif isinstance(v, str):
+            out.append((1, 0.0, v))
+        else:
+            out.append((2, 0.0, str(v)[:19]))
+    return tuple(out)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel=1e-9, abs_tol=1e-9):
     """Same column names, same multiset of rows (floats compared with tolerance)."""
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a = sorted(_rows(got, got.columns), key=lambda r: tuple(map(repr, r)))
-    b = sorted(_rows(expected, expected.columns), key=lambda r: tuple(map(repr, r)))
+    a = sorted(_rows(got, got.columns), key=_key)
+    b = sorted(_rows(expected, expected.columns), key=_key)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     # Sorting by repr can interleave floats differently; fall back to greedy matching on floats.
     mismatches = []
