@@ -22,19 +22,18 @@ PIVOT_YEAR = 69
 
 
 def parse_snapshot_date(text: Column | str) -> Column:
-    """DATE parsed from snapshot date text, null when it does not parse."""
+    """DATE parsed from snapshot date text, null when it does not parse.
+
+    The US branch parses with Spark's ``yy`` (2000-2099) and moves years from
+    the pivot up back one century; 19yy and 20yy agree on leap days for every
+    yy the pivot moves, so impossible dates stay null either way.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    yy = F.regexp_extract(c, US_PATTERN, 3).cast("int")
-    century = F.when(yy >= PIVOT_YEAR, F.lit(1900)).otherwise(F.lit(2000))
-    us_iso = F.format_string(
-        "%04d-%02d-%02d",
-        century + yy,
-        F.regexp_extract(c, US_PATTERN, 1).cast("int"),
-        F.regexp_extract(c, US_PATTERN, 2).cast("int"),
-    )
+    us = F.try_to_date(c, "M/d/yy")
+    us = F.when(F.year(us) >= 2000 + PIVOT_YEAR, F.add_months(us, -1200)).otherwise(us)
     return (
         F.when(c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
-        .when(c.rlike(US_PATTERN), F.try_to_date(us_iso, "yyyy-MM-dd"))
+        .when(c.rlike(US_PATTERN), us)
         .otherwise(F.lit(None).cast("date"))
     )
 

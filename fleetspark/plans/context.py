@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.paths import FIRST_QUARTER, LAST_QUARTER
 from fleetspark.operators.joins import join_small
-from fleetspark.session import configure
+from fleetspark.session import configure, materialize
 from fleetspark.sources import tables
 from fleetspark.sources.listing import discover_snapshot_files
 
@@ -42,8 +42,15 @@ class Fleet:
         return tables.archives(self.spark, self.folder)
 
     def files(self, keep_header: bool = False) -> DataFrame:
-        """Eligible snapshot files."""
-        return discover_snapshot_files(self.listing, self.first, self.last, keep_header)
+        """Eligible snapshot files, checkpointed once per job (a small table: one row per file)."""
+        if self._files is None:
+            self._files = materialize(
+                discover_snapshot_files(self.listing, self.first, self.last, keep_header=True),
+                "eligible-files",
+            )
+        if keep_header:
+            return self._files
+        return self._files.drop("header_line")
 
     def eligible_rows(self, *columns: str) -> DataFrame:
         """Raw rows of eligible files with ``file_label``, ``source_year`` and ``source_quarter``.

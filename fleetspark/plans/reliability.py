@@ -92,3 +92,32 @@ def capacity_mix_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def drive_age_at_failure_by_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: power-on hours of failed drives at failure (median, min, max)."""
     return reliability.drive_age_at_failure_by_model(failure_events(spark, folder))
+
+
+def survival_curve_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Kaplan-Meier survival of drives per model, retired and running drives censored."""
+    from fleetspark.operators import survival
+
+    return survival.survival_curve(lifetimes(spark, folder))
+
+
+def weibull_fit_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Censored maximum-likelihood Weibull shape and scale per model."""
+    from fleetspark.operators import survival
+
+    return survival.weibull_fit(lifetimes(spark, folder))
+
+
+def afr_confidence_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-period AFR per model with exact 95% Poisson bounds."""
+    from fleetspark.operators import survival
+
+    return survival.afr_confidence_by_model(clean_days(spark, folder))
+
+
+def smart_precursor_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SMART counter and brand: flagged failed drives vs flagged healthy drives."""
+    from fleetspark.operators import survival
+
+    clean = clean_days(spark, folder)
+    return survival.smart_precursor_rates(clean, reliability.drive_lifetimes(clean))

@@ -30,8 +30,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; an error when it is not set."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh temporary folder (there is
+    only one machine); on a cluster an unset folder is an error.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetspark-checkpoints-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -39,6 +51,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def materialize(df, name: str = "table"):
+    """Write a small derived table below the shared checkpoint folder and read it back.
+
+    Used for the file listing: it fixes the listing for the rest of the job,
+    survives lost executors, and keeps the listing's path predicates from
+    being copied onto the raw-row scan through the join key (the optimizer
+    infers filters across equi-joins, and a checkpoint keeps the original
+    plan's constraints; a fresh scan has none).
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/fleetspark/{name}-{uuid.uuid4().hex[:12]}"
