@@ -121,3 +121,18 @@ def smart_precursor_rates(spark: SparkSession, folder: str) -> DataFrame:
 
     clean = clean_days(spark, folder)
     return survival.smart_precursor_rates(clean, reliability.drive_lifetimes(clean))
+
+
+def failure_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the 30-day failure classifier, save it for scoring, and report train/test quality."""
+    from fleetspark.operators import prediction
+    from fleetspark.session import work_dir
+
+    return prediction.prediction_quality(clean_days(spark, folder), work_dir(spark, "failure-model"))
+
+
+def failure_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of failing within 30 days for each drive reported on the as-of day."""
+    from fleetspark.operators import prediction
+
+    return prediction.failure_risk_scores(clean_days(spark, folder))
