@@ -43,12 +43,6 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
-
-
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fleetspark-case-")
