@@ -31,17 +31,20 @@ def clean_drive_days(rows: DataFrame) -> DataFrame:
     smallest; failure and the counters: largest non-null value; lines: merged
     line count. Rows without serial or parseable date are left out.
     """
-    parsed = rows.select(
+    parsed = rows.where(F.col("serial_number").isNotNull()).select(
         "serial_number",
         parse_snapshot_date("date").alias("day"),
         "model",
         *MAX_MERGED,
-    ).where(F.col("serial_number").isNotNull() & F.col("day").isNotNull())
+    )
     merged = parsed.groupBy("serial_number", "day").agg(
         F.mode("model", True).alias("model"),
         *[F.max(c).alias(c) for c in MAX_MERGED],
         F.count(F.lit(1)).alias("lines"),
     )
+    # Unparseable days are dropped after the merge (one group per serial), so
+    # the date parse is evaluated once per line rather than again in a filter.
+    merged = merged.where(F.col("day").isNotNull())
     return merged.withColumn("model_prefix", brand_of("model")).select(*CLEAN_COLUMNS)
 
 
