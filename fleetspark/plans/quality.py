@@ -73,3 +73,14 @@ def archive_inventory(spark: SparkSession, folder: str) -> DataFrame:
     fleet = Fleet.load(spark, folder)
     return completeness.archive_inventory(spark, fleet.archives, fleet.listing, fleet.files(),
                                           fleet.first, fleet.last)
+
+
+def file_arrival_latency_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter folder: how late daily files arrive (median, 95th percentile, maximum hours)."""
+    return quality.file_arrival_latency(Fleet.load(spark, folder).files())
+
+
+def serials_in_several_datacenters(spark: SparkSession, folder: str) -> DataFrame:
+    """Drives reported under more than one datacenter, with their day range."""
+    return quality.serials_in_several_datacenters(
+        Fleet.load(spark, folder).eligible_rows("serial_number", "datacenter", "date"))

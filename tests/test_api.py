@@ -85,3 +85,15 @@ def test_write_once_and_missing_partitions(spark, scratch_dir):
     assert api.write_once(lambda: calls.append(1) or df, out, lambda d, p: d.write.csv(p))
     assert not api.write_once(lambda: calls.append(1) or df, out, lambda d, p: d.write.csv(p))
     assert calls == [1]
+
+
+def test_serials_in_several_datacenters(spark):
+    from fleetspark.operators.quality import serials_in_several_datacenters
+
+    # Made-up drive lines for the test.
+    rows = spark.createDataFrame(
+        [("s1", "dc-a", "2023-04-01"), ("s1", "dc-b", "2023-04-09"), ("s1", "dc-b", "bad"),
+         ("s2", "dc-a", "2023-04-01"), ("s2", None, "2023-04-02"), (None, "dc-c", "2023-04-01")],
+        "serial_number string, datacenter string, date string")
+    got = [tuple(r) for r in serials_in_several_datacenters(rows).collect()]
+    assert got == [("s1", 2, 3, dt.date(2023, 4, 1), dt.date(2023, 4, 9))]
