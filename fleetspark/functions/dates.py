@@ -31,8 +31,12 @@ def parse_snapshot_date(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     us = F.try_to_date(c, "M/d/yy")
     us = F.when(F.year(us) >= 2000 + PIVOT_YEAR, F.add_months(us, -1200)).otherwise(us)
+    # ISO shape by length and dashes (cheap; almost every line takes this branch). The strict
+    # yyyy-MM-dd parser then requires ASCII digits in exactly those widths. The regex guard of
+    # the US branch (whose M and d would accept more digits) runs only on the other lines.
+    iso_shape = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
     return (
-        F.when(c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+        F.when(iso_shape, F.try_to_date(c, "yyyy-MM-dd"))
         .when(c.rlike(US_PATTERN), us)
         .otherwise(F.lit(None).cast("date"))
     )

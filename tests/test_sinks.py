@@ -106,3 +106,23 @@ def test_typed_table_is_partitioned(spark, sf001, scratch_dir):
     one = fleet.eligible_rows().where(F.col("source_year") == 2020)
     storage.write_typed(storage.typed_snapshots(one), out)
     assert storage.read_typed(spark, out).count() == fleet.eligible_rows().count()
+
+
+def test_quarantine_writes_two_tables_and_rule_counts(spark, scratch_dir):
+    from fleetspark.operators.cleaning import write_quarantine
+
+    # Made-up drive lines for the test.
+    rows = spark.createDataFrame(
+        [("f.csv", "2020-01-01", "s1", "ST1", 0, "2020-01-01"),
+         ("f.csv", "2020-01-01", None, "ST1", 0, "2020-01-01"),
+         ("f.csv", "12/31/19", "s2", None, 2, "2020-01-01"),
+         ("f.csv", "bad", "s3", "ST1", None, "2020-01-01"),
+         ("f.csv", "bad", "s3", "ST1", None, "2020-01-01")],
+        "source_file string, date string, serial_number string, model string, failure int, file_label string")
+    acc, quar = os.path.join(scratch_dir, "accepted"), os.path.join(scratch_dir, "quarantined")
+    counts = {r["rule"]: r["rows"] for r in write_quarantine(rows, acc, quar).collect()}
+    assert counts == {"null_serial": 1, "date_mismatch": 1, "null_model": 1, "bad_failure": 3, "bad_date": 2}
+    assert spark.read.parquet(acc).count() == 1
+    reasons = sorted(r["reasons"] for r in spark.read.parquet(quar).collect())
+    assert reasons == ["bad_date,bad_failure", "bad_date,bad_failure", "date_mismatch,null_model,bad_failure",
+                       "null_serial"]
