@@ -126,3 +126,22 @@ def test_corrupt_in_range_archive_fails(spark, scratch_dir):
         f.write(b"PK\x03\x04 truncated, made up for the test")
     with pytest.raises(Exception):
         read_archives(spark, zips)[0].count()
+
+
+def test_archive_ingest_skips_ingested_quarters(spark, scratch_dir):
+    from fleetspark.operators import storage
+
+    tree = _write_tree(os.path.join(scratch_dir, "tree"))
+    zips = _zip_tree(tree, os.path.join(scratch_dir, "zips"))
+    table = os.path.join(scratch_dir, "table")
+    os.remove(os.path.join(zips, "data_Q2_2022.zip"))
+    assert storage.ingest_archives(spark, zips, table) == 0
+    assert storage.read_archive_table(spark, table).count() == 12
+    _zip_tree(tree, os.path.join(scratch_dir, "zips"))
+    # The archives already ingested are now unreadable: a rerun must not open them.
+    for name in ("data_Q4_2019.zip", "data_Q1_2020.zip", "data_Q1_2022.zip"):
+        with open(os.path.join(zips, name), "wb") as f:
+            f.write(b"overwritten, made up for the test")
+    assert storage.ingest_archives(spark, zips, table) == 1
+    assert storage.ingest_archives(spark, zips, table) is None
+    assert storage.read_archive_table(spark, table).count() == 14
