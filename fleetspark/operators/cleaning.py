@@ -24,12 +24,25 @@ CLEAN_COLUMNS = (
 MAX_MERGED = ("failure", "capacity_bytes", "smart_5_raw", "smart_9_raw", "smart_187_raw", "smart_197_raw")
 
 
+def most_frequent(counted: DataFrame, value: str, count_col: str = "n"):
+    """Aggregate picking the non-null ``value`` with the largest count, ties to the smallest value.
+
+    ``counted`` holds one row per key and value with its count; the minimum of
+    (-count, value) orders by count descending, then value ascending (binary).
+    """
+    best = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col(count_col)).alias("k"), F.col(value).alias("v"))))
+    return best["v"]
+
+
 def clean_drive_days(rows: DataFrame) -> DataFrame:
     """One row per serial and parsed row date from raw snapshot rows.
 
     model: most frequent non-null model of the merged lines, ties to the
     smallest; failure and the counters: largest non-null value; lines: merged
     line count. Rows without serial or parseable date are left out.
+
+    Two hash aggregates: first per (serial, day, model), which collapses
+    repeated lines map-side before the shuffle, then per (serial, day).
     """
     parsed = rows.where(F.col("serial_number").isNotNull()).select(
         "serial_number",
@@ -37,10 +50,13 @@ def clean_drive_days(rows: DataFrame) -> DataFrame:
         "model",
         *MAX_MERGED,
     )
-    merged = parsed.groupBy("serial_number", "day").agg(
-        F.mode("model", True).alias("model"),
+    per_model = parsed.groupBy("serial_number", "day", "model").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in MAX_MERGED]
+    )
+    merged = per_model.groupBy("serial_number", "day").agg(
+        most_frequent(per_model, "model").alias("model"),
         *[F.max(c).alias(c) for c in MAX_MERGED],
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("n").alias("lines"),
     )
     # Unparseable days are dropped after the merge (one group per serial), so
     # the date parse is evaluated once per line rather than again in a filter.

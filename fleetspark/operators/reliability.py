@@ -29,15 +29,22 @@ def afr(failures: F.Column, drive_days: F.Column) -> F.Column:
 
 def drive_lifetimes(clean: DataFrame) -> DataFrame:
     """One record per drive: dominant model, first/last day, days seen, failure day."""
-    fday = F.min(F.when(F.col("failure") == 1, F.col("day")))
+    from fleetspark.operators.cleaning import most_frequent
+
+    per_model = clean.groupBy("serial_number", "model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("day").alias("lo"),
+        F.max("day").alias("hi"),
+        F.min(F.when(F.col("failure") == 1, F.col("day"))).alias("fd"),
+    )
     return (
-        clean.groupBy("serial_number")
+        per_model.groupBy("serial_number")
         .agg(
-            F.mode("model", True).alias("model"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count(F.lit(1)).alias("days_observed"),
-            fday.alias("failure_day"),
+            most_frequent(per_model, "model").alias("model"),
+            F.min("lo").alias("first_day"),
+            F.max("hi").alias("last_day"),
+            F.sum("n").alias("days_observed"),
+            F.min("fd").alias("failure_day"),
         )
         .select(
             "serial_number", "model", brand_of("model").alias("model_prefix"), "first_day", "last_day",
