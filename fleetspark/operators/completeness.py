@@ -49,7 +49,10 @@ def _file_days(files: DataFrame, with_rows: DataFrame) -> DataFrame:
 def quarter_completeness(spark: SparkSession, files: DataFrame, snapshots: DataFrame,
                          first=FIRST_QUARTER, last=LAST_QUARTER) -> DataFrame:
     """Per quarter: calendar days, files, header-only files, days with rows, days without a file."""
-    fd = _file_days(files, files_with_rows(snapshots)).cache()
+    from fleetspark.session import materialize
+
+    # Used twice below: written once (one row per file) so the raw rows are scanned once.
+    fd = materialize(_file_days(files, files_with_rows(snapshots)), "file-days")
     per_folder = fd.groupBy("source_year", "source_quarter").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.when(~F.col("has_rows"), 1).otherwise(0)).cast("bigint").alias("header_only_files"),
