@@ -145,3 +145,14 @@ def test_archive_ingest_skips_ingested_quarters(spark, scratch_dir):
     assert storage.ingest_archives(spark, zips, table) == 1
     assert storage.ingest_archives(spark, zips, table) is None
     assert storage.read_archive_table(spark, table).count() == 14
+
+
+def test_build_reports_picks_archives_or_tree(spark, scratch_dir):
+    from fleetspark import api
+
+    tree = _write_tree(os.path.join(scratch_dir, "tree"))
+    zips = _zip_tree(tree, os.path.join(scratch_dir, "zips"))
+    from_zips = api.build_reports(spark, zips, os.path.join(scratch_dir, "out-zips"))
+    from_tree = api.build_reports(spark, tree, os.path.join(scratch_dir, "out-tree"), require_all=False)
+    assert _rows(from_zips) == _rows(from_tree) == BRAND_YEARLY
+    assert api.read_archives(spark, zips).count() == api.read_quarters(spark, tree, require_all=False).count() == 14
