@@ -112,3 +112,16 @@ def test_parse_stays_in_codegen(spark):
     df = spark.range(5).select(F.lit("1/2/20").alias("d")).select(parse_snapshot_date("d"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_hours_late_ignores_the_session_zone(spark):
+    from fleetspark.operators.quality import hours_after_file_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("2020-01-01 (1)", dt.datetime(2020, 1, 3, 1, 30, tzinfo=dt.timezone.utc))],
+                                   "label string, ts timestamp")
+        assert df.select(hours_after_file_day(F.col("ts"), F.col("label"))).first()[0] == 49
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
