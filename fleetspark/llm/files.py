@@ -24,7 +24,7 @@ def create(folder: str, name: str, ending: str) -> tuple[str, pa.NativeFile]:
     store, path = pafs.FileSystem.from_uri(place)
     store.create_dir(path, recursive=True)
     full = f"{name}-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:12]}.{ending}"
-    return f"{place}/{full}", store.open_output_stream(f"{path}/{full}")
+    return f"{place}/{full}", store.open_output_stream(f"{path}/{full}", compression=None)
 
 
 ship_by_value(__name__)
