@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,16 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*plain) if plain else F.lit(0).cast("long")
 
 
+def carried(batch: pa.RecordBatch, names: list[str]) -> pa.StructArray:
+    """Some columns of a batch as one struct, so that their names cannot clash with an operator's own."""
+    return pa.StructArray.from_arrays([batch[name] for name in names], names)
+
+
+def struct_type(df: DataFrame, names: list[str]) -> str:
+    """The SQL type of such a struct."""
+    return df.select(F.struct(*[F.col(f"`{name}`") for name in names]).alias("row")).schema["row"].dataType.simpleString()
+
+
 def lower_ascii(column: Column) -> Column:
     return F.translate(column, UPPER, LOWER)
 

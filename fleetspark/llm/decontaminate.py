@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.shipping import ship_by_value
-from fleetspark.llm.common import table
+from fleetspark.llm.common import carried, struct_type, table
 from fleetspark.llm.words import NOT_ALPHANUMERIC, hash_words, text_bytes, word_spans
 
 WINDOW = 10
@@ -82,11 +82,11 @@ def passages(text: pa.Array, spans: list[tuple[int, int]]) -> list[dict]:
     ]
 
 
-def scan(parts: list, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def scan(parts: list, window: int, text: str, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = Patterns(parts[0].value, window) if len(parts) == 1 else None
         for batch in batches:
-            texts = batch["text"]
+            texts = batch[text]
             words, starts = hash_words(texts, NOT_ALPHANUMERIC)
             spans, items = {}, {}
             for part in parts:
@@ -98,8 +98,8 @@ def scan(parts: list, window: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
             merged = {row: merge(found) for row, found in spans.items()}
             n = range(len(texts))
             yield pa.RecordBatch.from_arrays(
-                [batch[name] for name in batch.schema.names if name != "text"]
-                + [
+                [
+                    carried(batch, keep),
                     pa.array(np.diff(starts), pa.int64()),
                     pa.array([sum(b - a for a, b in merged.get(i, ())) for i in n], pa.int64()),
                     pa.array([sorted(x for x in items.get(i, ()) if x is not None) for i in n], pa.list_(pa.string())),
@@ -108,7 +108,7 @@ def scan(parts: list, window: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                         pa.list_(pa.struct([(k, pa.int32()) for k in ("first_char", "end_char", "first_word", "end_word")])),
                     ),
                 ],
-                [name for name in batch.schema.names if name != "text"] + ["n_words", "n_hit", "item_ids", "passages"],
+                ["row", "n_words", "n_hit", "item_ids", "passages"],
             )
 
     return run
@@ -132,7 +132,13 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_benchmark_passages(
-    documents: DataFrame, text: Column, items: DataFrame, item_id: Column, item_text: Column, window: int = WINDOW
+    documents: DataFrame,
+    text: str,
+    items: DataFrame,
+    item_id: Column,
+    item_text: Column,
+    keep: list[str],
+    window: int = WINDOW,
 ) -> DataFrame:
     """Words of each document that lie in a passage of a benchmark item.
 
@@ -142,8 +148,8 @@ def find_benchmark_passages(
     words hold nothing and match nothing. A passage of an item without an id
     still counts as hit, but the item is not listed.
 
-    Returns one row per input row: ``row`` (the input row's columns but
-    ``text``, as a struct), ``n_words``, ``n_hit``, ``item_ids`` (as text,
+    Returns one row per input row: ``row`` (its columns named in ``keep``, as a
+    struct), ``n_words``, ``n_hit``, ``item_ids`` (as text,
     sorted) and ``passages`` (where the hit words lie: characters of the
     original text and word numbers).
     """
@@ -155,17 +161,14 @@ def find_benchmark_passages(
     parts = [
         session.sparkContext.broadcast([tuple(r) for r in wanted.where(part == i).collect()]) for i in range(count)
     ]
-    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
-    rows = documents.select(others.alias("row"), text.alias("text"))
-    row = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(scan(parts, window), f"row {row}, {FOUND}")
+    return documents.mapInArrow(scan(parts, window, text, keep), f"row {struct_type(documents, keep)}, {FOUND}")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Hit words and occurring benchmark items of every document."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     items = table(spark, folder, "benchmark")
-    found = find_benchmark_passages(documents, F.col("text"), items, F.col("item_id"), F.col("text"))
+    found = find_benchmark_passages(documents, "text", items, F.col("item_id"), F.col("text"), keep=["doc_id"])
     return found.select(
         F.col("row.doc_id").alias("doc_id"),
         "n_words",

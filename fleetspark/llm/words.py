@@ -79,20 +79,27 @@ def word_spans(data: np.ndarray, edges: np.ndarray, separator: np.ndarray):
 
 
 def hash_words(texts: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of a column, A-Z in lower case, and where each text's words start.
+    """64-bit hashes of all words of a column, A-Z in lower case, and where each text's words start."""
+    hashes, starts, _ = place_words(texts, separator)
+    return hashes, np.searchsorted(starts, text_bytes(texts)[1])
+
+
+def place_words(texts: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of a column, and their first byte and the byte after their last.
 
     A word's hash is its part of one running sum of byte values times powers
     of a base, moved back to the first power.
     """
     data, edges = text_bytes(texts)
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at, piece, first, last in word_spans(data, edges, separator):
         up, down = powers(len(piece) + 1)
         running = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(VALUES[piece] * up[: len(piece)], out=running[1:])
         hashes.append(mix((running[last] - running[first]) * down[first]))
         starts.append(first + at)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), edges)
+        ends.append(last + at)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(ends)
 
 
 ship_by_value(__name__)
