@@ -99,8 +99,11 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes that meet in a small node, or with a pivot of a large one."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` of classes that meet in a small node, or with a pivot of a large one.
+
+    Also returns ``node`` and ``set_key`` of the nodes that are still large at the last level.
+    """
     entries = classes.select("set_key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
         F.xxhash64("tree", "token").alias("node"), "set_key"
     )
@@ -124,10 +127,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
                 F.transform("pivots", lambda p, i: p.bitwiseXOR(F.xxhash64("node", i)))
             ).alias("b"),
         )
-        pairs = [together, starred]
-        if depth == DEPTH - 1:
-            pairs.append(stragglers(large, classes))
-        for some in pairs:
+        for some in (together, starred):
             found.append(some.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         if large.isEmpty():
             break
@@ -143,7 +143,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    return pairs.distinct()
+    return pairs.distinct(), large.select("node", "set_key")
 
 
 def different_bits(one: str, other: str) -> Column:
@@ -151,23 +151,26 @@ def different_bits(one: str, other: str) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def stragglers(large: DataFrame, classes: DataFrame) -> DataFrame:
-    """In nodes that are still large at the last level, members unlike every pivot meet all others."""
-    bits = classes.select("set_key", "bits")
-    like_pivot = (
-        large.select(
-            "node", "set_key", F.explode(F.transform("pivots", lambda p, i: p.bitwiseXOR(F.xxhash64("node", i)))).alias("pivot")
-        )
-        .join(bits, "set_key")
-        .join(bits.select(F.col("set_key").alias("pivot"), F.col("bits").alias("pivot_bits")), "pivot")
-        .groupBy("node", "set_key")
-        .agg(F.min(different_bits("bits", "pivot_bits")).alias("apart"))
+def stragglers(crowds: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of a crowd outside its main component, each with every other member.
+
+    What stays large to the last level is a crowd of near-duplicates, which the
+    pivots have joined by now; only the few that they missed are left to compare.
+    """
+    members = crowds.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "root", F.coalesce("root", "set_key")
+    )
+    main = members.groupBy("node").agg(F.mode("root").alias("main"))
+    outside = members.join(main, "node").where("root <> main").select("node", F.col("set_key").alias("a"), "root")
+    return (
+        outside.join(members.select("node", F.col("set_key").alias("b"), F.col("root").alias("root_b")), "node")
+        .where("root <> root_b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
     )
-    alone = like_pivot.where(F.col("apart") > SKETCH // 8).select("node", F.col("set_key").alias("a"))
-    return alone.join(large.select("node", F.col("set_key").alias("b")), "node").select("a", "b")
 
 
-def likely_pairs(classes: DataFrame, percent: int) -> DataFrame:
+def likely_pairs(candidates: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that sizes and sketches leave open, with the bits that differ."""
     features = classes.select("set_key", "n_shingles", "bits")
     other = features.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
@@ -175,8 +178,7 @@ def likely_pairs(classes: DataFrame, percent: int) -> DataFrame:
     differing = (100 - percent) / 200
     most = SKETCH * differing + 5 * (SKETCH * differing * (1 - differing)) ** 0.5
     return (
-        candidate_pairs(classes)
-        .join(features.withColumnRenamed("set_key", "a"), "a")
+        candidates.join(features.withColumnRenamed("set_key", "a"), "a")
         .join(other, "b")
         .withColumn("apart", different_bits("bits", "bits_b"))
         .where(F.col("apart") <= most)
@@ -197,14 +199,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def class_components(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``root`` of all classes with a confirmed link.
+def class_components(
+    pairs: DataFrame, sets: DataFrame, percent: int, links: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``root`` of all classes with a confirmed link, and the links; ``links`` are known ones.
 
     Only links between different components matter. Each round therefore
     confirms the most promising pairs of every component found so far, then
     joins components; the last round takes every pair that is left.
     """
-    links = pairs.select("a", "b").limit(0)
+    links = pairs.select("a", "b").limit(0) if links is None else links
     found = connected_components(links)
     for most in (1, 8, None):
         roots = found.select("node", "root")
@@ -231,7 +235,7 @@ def class_components(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
         if most:
             pairs = pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti")
         found = connected_components(links)
-    return found
+    return found, links
 
 
 def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent: int = 75) -> DataFrame:
@@ -257,8 +261,9 @@ def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent:
     )
     members = prints.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = saved(prints.where("set_key is not null").drop("doc_id").distinct(), "near-classes")
-    pairs = saved(likely_pairs(classes, percent), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    candidates, crowds = candidate_pairs(classes)
+    pairs = saved(likely_pairs(candidates, classes, percent), "near-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).unionByName(crowds.select("set_key")).distinct()
     holders = members.join(wanted, "set_key").select("first_id").distinct()
     sets = saved(
         texts.join(holders, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
@@ -266,7 +271,11 @@ def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent:
         .dropDuplicates(["set_key"]),
         "near-sets",
     )
-    found = class_components(pairs, sets, percent)
+    found, links = class_components(pairs, sets, percent)
+    if not crowds.isEmpty():
+        missed = saved(likely_pairs(stragglers(crowds, found), classes, percent), "near-missed")
+        if not missed.isEmpty():
+            found, _ = class_components(missed, sets, percent, links)
     roots = members.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key")
     )
