@@ -37,7 +37,9 @@ from fleetspark.llm.words import mix
 from fleetspark.session import work_dir
 
 END_ID = 0
-CACHED = 1 << 19
+CACHED = 1 << 20
+TEXTS_AT_ONCE = 200
+WHOLE = "\ud800"  # marks a part without a space before it; no text can hold half a surrogate pair
 KEYS_PER_INDEX = 1 << 20
 NO_KEY = -(1 << 63)  # stands for a null id
 
@@ -61,28 +63,54 @@ class Encoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join(special) or "(?!)")
-        self.runs = re.compile(r"\s \s")
+        self.runs = re.compile(r"\s\s")
+        self.blank = re.compile(r"\s")
+        self.line_break = (self.tokenizer.encode("\n", add_special_tokens=False).ids or [-1])[0]
         self.safe_cuts = re.compile(r"(?<=\S)(?= )")
         self.words: dict[str, bytes] = {}
 
     def cut(self, text: str) -> list[str]:
+        """Parts to encode on their own.
+
+        A part that starts with ``WHOLE`` or a line break is text as it stands;
+        any other follows a space.
+        """
         if self.whole.search(text):
-            return [text]
+            return [WHOLE + text]
         if self.runs.search(text):
-            return self.safe_cuts.split(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + word for word in others]]
+            first, *others = self.safe_cuts.split(text)
+            return [WHOLE + first, *[WHOLE + part for part in others]]
+        return (WHOLE + text.replace("\n", " \n")).split(" ")
+
+    def learn(self, new: list[str]) -> None:
+        """Encode parts that were not seen before, most of them as lines of one text."""
+        lines, alone = [], []
+        for part in new:
+            body = part.removeprefix(WHOLE) if part[:1] == WHOLE else part[1:] if part[:1] == "\n" else part
+            plain = body and not self.blank.search(body) and not self.whole.search(body)
+            (lines if plain else alone).append((part, body if part[:1] in (WHOLE, "\n") else " " + body))
+        ids = np.array(self.tokenizer.encode("\n".join(x for _, x in lines), add_special_tokens=False).ids, self.kind)
+        cuts = [-1, *np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
+        if len(cuts) == len(lines) + 1:
+            data, size = ids.tobytes(), self.kind.itemsize
+            start = np.array([self.line_break], self.kind).tobytes()
+            for (part, _), one, other in zip(lines, cuts[:-1], cuts[1:]):
+                self.words[part] = (start if part[0] == "\n" else b"") + data[(one + 1) * size : other * size]
+        else:
+            alone += lines
+        for part, _ in alone:
+            text = part[1:] if part[:1] == WHOLE else part if part[:1] == "\n" else " " + part
+            self.words[part] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = self.cut(text)
-            new = [word for word in dict.fromkeys(words) if word not in self.words]
-            if len(self.words) + len(new) > CACHED:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            parts = [self.cut(text) for text in texts[at : at + TEXTS_AT_ONCE]]
+            wanted = set().union(*parts)
+            if len(self.words) + len(wanted) > CACHED:
                 self.words.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, self.kind).tobytes()
-            yield b"".join(map(self.words.__getitem__, words))
+            self.learn(list(wanted - self.words.keys()))
+            for some in parts:
+                yield b"".join(map(self.words.__getitem__, some))
 
 
 def write_shard(tokenizer: Broadcast, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
