@@ -75,7 +75,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     head = spark.read.text(path).limit(1).first()
     header = _header_columns(head[0]) if head else list(CORE_COLUMNS)
     schema = ", ".join(f"`{c}` string" for c in header)
-    df = spark.read.schema(schema).option("header", "true").csv(path)
+    df = spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
     out = df.select(*[F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c)
                       for c in CORE_COLUMNS])
     return out.withColumn("failure", F.col("failure").try_cast("int"))

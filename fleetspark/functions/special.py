@@ -8,8 +8,12 @@ import math
 
 import numpy as np
 
-_EPS = 1e-16
-_MAX_ITER = 10_000
+_EPS = 1e-15
+
+
+def _most_steps(a: float) -> int:
+    """Both expansions need a few times sqrt(a) steps where x is close to a."""
+    return 10_000 + int(50 * math.sqrt(a))
 
 
 def gamma_p(a: float, x: float) -> float:
@@ -22,12 +26,14 @@ def gamma_p(a: float, x: float) -> float:
         term = 1.0 / a
         total = term
         ap = a
-        for _ in range(_MAX_ITER):
+        for _ in range(_most_steps(a)):
             ap += 1
             term *= x / ap
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            raise ArithmeticError(f"gamma_p({a}, {x}) does not converge")
         return min(1.0, math.exp(log_front) * total)
     # Continued fraction for Q(a, x) (modified Lentz).
     tiny = 1e-300
@@ -35,7 +41,7 @@ def gamma_p(a: float, x: float) -> float:
     c = 1 / tiny
     d = 1 / b
     h = d
-    for i in range(1, _MAX_ITER):
+    for i in range(1, _most_steps(a)):
         an = -i * (i - a)
         b += 2
         d = an * d + b
@@ -47,6 +53,8 @@ def gamma_p(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"gamma_p({a}, {x}) does not converge")
     return max(0.0, 1.0 - math.exp(log_front) * h)
 
 

@@ -1,21 +1,14 @@
-"""Joins against small lookup sides with a checked broadcast.
-
-A side is broadcast only after counting it and finding it under a row bound;
-beyond the bound the join is left to a shuffled sort-merge join.
-"""
+"""Joins against lookup sides such as file listings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows of a lookup side (file listings, per-file aggregates) that may be broadcast.
-BROADCAST_MAX_ROWS = 200_000
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a side that is usually small.
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is bounded."""
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
+    Spark broadcasts it where its size in bytes allows that, and shuffles both
+    sides where it does not.
+    """
     return big.join(small, on, how)

@@ -133,7 +133,7 @@ def daily_fleet_size(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("drives"),
         F.sum(_failed()).cast("bigint").alias("failures"),
         F.count_distinct("model_prefix").alias("brands"),
-        (F.coalesce(F.sum(cap), F.lit(0)).cast("double") / F.lit(1e12)).alias("capacity_tb"),
+        (F.coalesce(F.sum(cap.cast("decimal(38,0)")), F.lit(0)).cast("double") / F.lit(1e12)).alias("capacity_tb"),
     )
 
 

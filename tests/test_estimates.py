@@ -70,3 +70,9 @@ def test_labels_look_thirty_days_ahead(spark):
     got = {(r["serial_number"], str(r["day"])): r["label"] for r in prediction.labeled_examples(clean).collect()}
     assert got == {("s", "2020-01-01"): 0.0, ("s", "2020-01-31"): 1.0, ("s", "2020-02-01"): 1.0,
                    ("s", "2020-02-05"): 0.0, ("t", "2020-01-01"): 0.0}
+
+
+def test_gamma_p_converges_for_very_large_counts():
+    from fleetspark.functions.special import gamma_p
+
+    assert abs(gamma_p(1e8, 1e8) - 0.5) < 1e-3
