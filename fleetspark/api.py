@@ -14,6 +14,7 @@ filtered, ``source_year`` and ``source_quarter``; listings carry ``path`` and ``
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 
@@ -26,7 +27,7 @@ from fleetspark.functions.dates import date_parts as _date_parts
 from fleetspark.functions.dates import parse_snapshot_date
 from fleetspark.functions.paths import FIRST_QUARTER, LAST_QUARTER, in_quarter_range, with_path_parts
 from fleetspark.operators import reports, sinks
-from fleetspark.operators.joins import join_small
+from fleetspark.session import materialize
 from fleetspark.sources import fs
 
 REPORT_COLUMNS = {
@@ -34,6 +35,7 @@ REPORT_COLUMNS = {
     "brand_daily": reports.BRAND_DAILY_COLUMNS,
     "brand_yearly": reports.BRAND_YEARLY_COLUMNS,
 }
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 # Sources ------------------------------------------------------------------------------------
@@ -69,7 +71,11 @@ def read_snapshots(spark: SparkSession, directories, root: str | None = None) ->
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """One headered daily CSV file, columns bound by its header."""
+    """One headered daily CSV file, columns bound by its header.
+
+    ``source_file`` starts at the quarter folder when the path holds one, and gives
+    ``source_year`` and ``source_quarter``; otherwise it is the file's name and they are null.
+    """
     from fleetspark.sources.csvtree import CORE_COLUMNS, _header_columns
 
     head = spark.read.text(path).limit(1).first()
@@ -78,7 +84,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
     out = df.select(*[F.col(f"`{c}`") if c in header else F.lit(None).cast("string").alias(c)
                       for c in CORE_COLUMNS])
-    return out.withColumn("failure", F.col("failure").try_cast("int"))
+    in_quarter = re.search(r"(?:^|/)(data_Q[1-4]_[0-9]{4}/(?:data_Q[1-4]_[0-9]{4} ?/)?[^/]+)$", path)
+    source = in_quarter[1] if in_quarter else path.rsplit("/", 1)[-1]
+    out = out.withColumn("failure", F.col("failure").try_cast("int")).withColumn("source_file", F.lit(source))
+    return with_path_parts(out, "source_file").select(*CORE_COLUMNS, "source_file", "source_year", "source_quarter")
 
 
 def read_quarters(spark: SparkSession, root: str, first=FIRST_QUARTER, last=LAST_QUARTER,
@@ -201,8 +210,8 @@ def write_brand_daily(df: DataFrame, path: str, years=None) -> list[int]:
 
 def write_once(build: Callable[[], DataFrame], path: str, writer: Callable[[DataFrame, str], object]) -> bool:
     """Build and write a result unless committed output (a ``_SUCCESS`` marker) exists."""
-    spark = SparkSession.getActiveSession()
-    if spark is not None and sinks.is_committed(spark, path):
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    if sinks.is_committed(spark, path):
         return False
     writer(build(), path)
     return True
@@ -211,28 +220,24 @@ def write_once(build: Callable[[], DataFrame], path: str, writer: Callable[[Data
 def write_missing_partitions(df: DataFrame, path: str, key: str, writer=None) -> list:
     """Write each value of ``key`` into ``<path>/<key>=<value>`` unless that folder is committed.
 
-    Values already committed are removed from ``df`` with a left anti join before anything is
-    computed, so their rows are never read. Each value is committed on its own.
+    Rows of committed values are left out first; the rest is computed once and stored below the
+    checkpoint folder, then each value is written and committed on its own. Null keys go to the
+    folder Spark names for them. Returns the values written, null last.
     """
     spark = df.sparkSession
-    done = []
-    for name in fs.list_names(spark, path):
-        if name.startswith(f"{key}=") and sinks.is_committed(spark, f"{path}/{name}"):
-            done.append(name.split("=", 1)[1])
-    todo = df
-    if done:
-        finished = spark.createDataFrame([(v,) for v in done], f"{key} string")
-        todo = join_small(df.withColumn("_k", F.col(key).cast("string")),
-                          finished.withColumnRenamed(key, "_k"), "_k", "left_anti").drop("_k")
-    values = [r[0] for r in todo.select(key).distinct().collect()]
-    for v in sorted(values):
-        part = todo.where(F.col(key) == v).drop(key)
-        target = f"{path}/{key}={v}"
+    done = [name.split("=", 1)[1] for name in fs.list_names(spark, path)
+            if name.startswith(f"{key}=") and sinks.is_committed(spark, f"{path}/{name}")]
+    label = F.coalesce(F.col(key).cast("string"), F.lit(NULL_PARTITION))
+    todo = materialize(df.where(~label.isin(done)) if done else df, "missing-partitions")
+    values = sorted((r[0] for r in todo.select(key).distinct().collect()), key=lambda v: (v is None, 0 if v is None else v))
+    for v in values:
+        part = todo.where(F.col(key).eqNullSafe(F.lit(v))).drop(key)
+        target = f"{path}/{key}={NULL_PARTITION if v is None else v}"
         if writer:
             writer(part, target)
         else:
-            part.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
-    return sorted(values)
+            part.write.mode("overwrite").option("header", True).csv(target)
+    return values
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
@@ -243,14 +248,15 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 # Composite ------------------------------------------------------------------------------------
 
 def build_reports(spark: SparkSession, source: str, out: str, first=FIRST_QUARTER, last=LAST_QUARTER,
-                  require_all: bool = True) -> DataFrame:
+                  require_all: bool = True, refresh: bool = False) -> DataFrame:
     """All three stored reports from a folder of quarterly ZIP archives or an unpacked tree;
-    returns brand-yearly. A folder holding ``data_Q<q>_<yyyy>.zip`` files is read as archives."""
-    import re
+    returns brand-yearly. A folder holding ``data_Q<q>_<yyyy>.zip`` files is read as archives.
 
+    A later run reads only files that are new and brings the reports up to date with them;
+    ``refresh`` reads everything again."""
     from fleetspark.functions.paths import ARCHIVE_PATTERN
     from fleetspark.plans import batch_jobs
 
     if any(re.match(ARCHIVE_PATTERN, n) for n in fs.list_names(spark, source)):
-        return batch_jobs.build_reports_from_archives(spark, source, out, first, last)
-    return batch_jobs.build_reports_from_tree(spark, source, out, first, last, require_all)
+        return batch_jobs.build_reports_from_archives(spark, source, out, first, last, refresh)
+    return batch_jobs.build_reports_from_tree(spark, source, out, first, last, require_all, refresh)

@@ -38,9 +38,9 @@ def _write_csv(df: DataFrame, path: str, header: bool) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", header).csv(path)
 
 
-def write_daily_summary(df: DataFrame, path: str) -> bool:
-    """Write the daily report (no header) unless committed output exists; True when written."""
-    if is_committed(df.sparkSession, path):
+def write_daily_summary(df: DataFrame, path: str, replace: bool = False) -> bool:
+    """Write the daily report (no header) unless committed output exists or is to be replaced; True when written."""
+    if not replace and is_committed(df.sparkSession, path):
         return False
     _write_csv(df.select(*DAILY_SUMMARY_COLUMNS).orderBy("date"), path, header=False)
     return True
@@ -99,9 +99,9 @@ def read_brand_daily(spark: SparkSession, path: str, years=None) -> DataFrame:
     )
 
 
-def write_brand_yearly(df: DataFrame, path: str) -> bool:
-    """Write the brand-yearly report (one headered CSV) unless committed; True when written."""
-    if is_committed(df.sparkSession, path):
+def write_brand_yearly(df: DataFrame, path: str, replace: bool = False) -> bool:
+    """Write the brand-yearly report (one headered CSV) unless committed or to be replaced; True when written."""
+    if not replace and is_committed(df.sparkSession, path):
         return False
     _write_csv(df.select(*BRAND_YEARLY_COLUMNS).orderBy("year", "model_prefix"), path, header=True)
     return True

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, as a marker."""
+    fs, p = _fs_path(spark, path)
+    fs.createNewFile(p)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, as Spark's file listings print it."""
     fs, p = _fs_path(spark, path)

@@ -80,6 +80,10 @@ def test_write_once_and_missing_partitions(spark, scratch_dir):
     assert sinks.is_committed(spark, os.path.join(path, "year=2019"))
     os.remove(os.path.join(path, "year=2020", "_SUCCESS"))
     assert api.write_missing_partitions(df, path, "year") == [2020]
+    odd = spark.createDataFrame([("b", 1), (None, 2), ("", 3)], "k string, n int")
+    assert api.write_missing_partitions(odd.where("k = 'b'"), os.path.join(scratch_dir, "odd"), "k") == ["b"]
+    assert api.write_missing_partitions(odd, os.path.join(scratch_dir, "odd"), "k") == ["", None]
+    assert api.write_missing_partitions(odd, os.path.join(scratch_dir, "odd"), "k") == []
     calls = []
     out = os.path.join(scratch_dir, "once")
     assert api.write_once(lambda: calls.append(1) or df, out, lambda d, p: d.write.csv(p))
@@ -97,3 +101,12 @@ def test_serials_in_several_datacenters(spark):
         "serial_number string, datacenter string, date string")
     got = [tuple(r) for r in serials_in_several_datacenters(rows).collect()]
     assert got == [("s1", 2, 3, dt.date(2023, 4, 1), dt.date(2023, 4, 9))]
+
+
+def test_files_are_late_by_fractions_of_a_second(spark):
+    from fleetspark.operators.quality import late_file_arrivals
+
+    files = spark.createDataFrame(
+        [("a.csv", "2020-01-01", "2020-01-03 00:00:00"), ("b.csv", "2020-01-01", "2020-01-03 00:00:00.5")],
+        "path string, file_label string, at string").selectExpr("path", "file_label", "timestamp(at) modified_at")
+    assert [(r["path"], r["hours_late"]) for r in late_file_arrivals(files).collect()] == [("b.csv", 48)]

@@ -156,3 +156,62 @@ def test_build_reports_picks_archives_or_tree(spark, scratch_dir):
     from_tree = api.build_reports(spark, tree, os.path.join(scratch_dir, "out-tree"), require_all=False)
     assert _rows(from_zips) == _rows(from_tree) == BRAND_YEARLY
     assert api.read_archives(spark, zips).count() == api.read_quarters(spark, tree, require_all=False).count() == 14
+
+
+def _files_below(root):
+    return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(root) for n in names}
+
+
+def test_reports_follow_new_archives(spark, scratch_dir):
+    tree = _write_tree(os.path.join(scratch_dir, "tree"))
+    zips, out = _zip_tree(tree, os.path.join(scratch_dir, "zips")), os.path.join(scratch_dir, "out")
+    # A later quarter of a year that the first run has written already.
+    os.remove(os.path.join(zips, "data_Q2_2022.zip"))
+    first = _rows(batch_jobs.build_reports_from_archives(spark, zips, out))
+    assert first == BRAND_YEARLY - {("Others", 1, 0, 2022), ("WDC", 2, 1, 2022)} | {("WDC", 1, 0, 2022)}
+    _zip_tree(tree, zips)
+    for name in ("data_Q4_2019.zip", "data_Q1_2020.zip", "data_Q1_2022.zip"):
+        with open(os.path.join(zips, name), "wb") as f:
+            f.write(b"unreadable, made up for the test: a rerun must not open it")
+    assert _rows(batch_jobs.build_reports_from_archives(spark, zips, out)) == BRAND_YEARLY
+    paths = batch_jobs.ReportPaths(out)
+    assert _rows(sinks.read_daily_summary(spark, paths.daily)) == DAILY
+    assert _rows(sinks.read_brand_daily(spark, paths.brand_daily).drop("source_year")) == BRAND_DAILY
+    before = _files_below(out)
+    assert _rows(batch_jobs.build_reports_from_archives(spark, zips, out)) == BRAND_YEARLY
+    assert _files_below(out) == before
+
+
+def test_refresh_reads_changed_files_again(spark, scratch_dir):
+    tree, out = _write_tree(os.path.join(scratch_dir, "tree")), os.path.join(scratch_dir, "out")
+    batch_jobs.build_reports_from_tree(spark, tree, out, require_all=False)
+    with open(os.path.join(tree, "data_Q1_2020/2020-03-02.csv"), "a") as f:
+        f.write("2020-03-02,s20,ST100,1\n")
+    assert _rows(batch_jobs.build_reports_from_tree(spark, tree, out, require_all=False)) == BRAND_YEARLY
+    renewed = _rows(batch_jobs.build_reports_from_tree(spark, tree, out, require_all=False, refresh=True))
+    assert renewed == BRAND_YEARLY - {("Seagate", 3, 1, 2020)} | {("Seagate", 4, 2, 2020)}
+
+
+def test_archives_zipped_without_their_quarter_folder(spark, scratch_dir):
+    tree, zips = _write_tree(os.path.join(scratch_dir, "tree")), os.path.join(scratch_dir, "zips")
+    os.makedirs(zips)
+    for rel in TREE:
+        top, inner = rel.split("/", 1)
+        with zipfile.ZipFile(os.path.join(zips, f"{top}.zip"), "a") as zf:
+            zf.write(os.path.join(tree, rel), arcname=inner)
+    columns = ["date", "serial_number", "model", "failure", "source_year", "source_quarter"]
+    from_tree, _ = read_quarter_tree(spark, tree, require_all=False)
+    from_zip, _ = read_archives(spark, zips)
+    assert sorted(map(tuple, from_zip.select(columns).collect()), key=repr) == sorted(
+        map(tuple, from_tree.select(columns).collect()), key=repr)
+    assert "data_Q2_2022/data_Q2_2022 /2022-04-01.csv" in {r["source_file"] for r in from_zip.collect()}
+
+
+def test_one_file_alone_feeds_the_counts(spark, scratch_dir):
+    from fleetspark import api
+
+    tree = _write_tree(os.path.join(scratch_dir, "tree"))
+    rows = api.read_snapshot(spark, os.path.join(tree, "data_Q1_2022/data_Q1_2022/2022-01-01.csv"))
+    assert _rows(api.daily_failures(rows)) == {("data_Q1_2022/data_Q1_2022/2022-01-01.csv", 1)}
+    assert _rows(api.daily_summary(rows)) == {("2022-01-01", 2, 1)}
+    assert {(r["source_year"], r["source_quarter"]) for r in rows.collect()} == {(2022, 1)}

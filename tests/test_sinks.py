@@ -90,7 +90,8 @@ def test_incremental_ingest_each_file_once(spark, sf001, scratch_dir):
     storage.ingest_new_files(rows, files, table)
     log = os.path.join(table, "_ingest_log", "batch_id=1", "_SUCCESS")
     os.remove(log)
-    assert storage.ingest_new_files(rows, files, table) == 1
+    # The rerun leaves the stopped run's batch alone and unseen.
+    assert storage.ingest_new_files(rows, files, table) == 2
     assert storage.ingest_new_files(rows, files, table) is None
     got = storage.read_ingested(spark, table)
     assert got.count() == rows.count()
