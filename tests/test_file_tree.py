@@ -192,6 +192,19 @@ def test_refresh_reads_changed_files_again(spark, scratch_dir):
     assert renewed == BRAND_YEARLY - {("Seagate", 3, 1, 2020)} | {("Seagate", 4, 2, 2020)}
 
 
+def test_header_only_archives_count_as_read(spark, scratch_dir):
+    zips, out = os.path.join(scratch_dir, "zips"), os.path.join(scratch_dir, "out")
+    os.makedirs(zips)
+    with zipfile.ZipFile(os.path.join(zips, "data_Q1_2020.zip"), "w") as zf:
+        zf.writestr("2020-03-01.csv", "date,serial_number,model,failure\n")
+    assert _rows(batch_jobs.build_reports_from_archives(spark, zips, out)) == set()
+    before = _files_below(out)
+    assert _rows(batch_jobs.build_reports_from_archives(spark, zips, out)) == set()
+    daily = sinks.read_daily_summary(spark, batch_jobs.ReportPaths(out).daily)
+    assert _rows(daily) == {("2020-03-01", 0, None)}
+    assert _files_below(out) == before
+
+
 def test_archives_zipped_without_their_quarter_folder(spark, scratch_dir):
     tree, zips = _write_tree(os.path.join(scratch_dir, "tree")), os.path.join(scratch_dir, "zips")
     os.makedirs(zips)

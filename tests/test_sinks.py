@@ -98,6 +98,18 @@ def test_incremental_ingest_each_file_once(spark, sf001, scratch_dir):
     assert _rows(got.groupBy("source_file").count()) == _rows(rows.groupBy("source_file").count())
 
 
+def test_alerts_take_earlier_failures_that_arrive_later(spark, scratch_dir):
+    from fleetspark.streaming import jobs
+
+    # Made-up drive lines for the test, one batch each.
+    lines = [("2020-01-05", "s1", "ST1", 1, "2020-01-06 00:00:00"), ("2020-01-02", "s1", "HGST H", 1, "2020-01-09 00:00:00")]
+    for i, line in enumerate(lines):
+        batch = spark.createDataFrame([line], "date string, serial_number string, model string, failure int, at string")
+        jobs._alert_batch(batch.withColumn("file_modified_at", F.to_timestamp("at")), i, scratch_dir)
+    assert _rows(jobs.alerts_result(spark, scratch_dir)) == [
+        ("s1", dt.date(2020, 1, 2), dt.datetime(2020, 1, 6), "HGST")]
+
+
 def test_typed_table_is_partitioned(spark, sf001, scratch_dir):
     fleet = Fleet.load(spark, sf001)
     out = os.path.join(scratch_dir, "typed")
