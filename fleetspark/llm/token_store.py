@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -37,87 +38,68 @@ from fleetspark.llm.words import mix
 from fleetspark.session import work_dir
 
 END_ID = 0
-CACHED = 1 << 20
-TEXTS_AT_ONCE = 200
-WHOLE = "\ud800"  # marks a part without a space before it; no text can hold half a surrogate pair
+CACHED = 1 << 23  # characters of the words that an encoder remembers
+PARTS = re.compile(
+    r" ?[A-Za-z]++(?![^\x00-\x7F])"  # letters that no other letter follows
+    r"| ?[!-&(-/:-@\[-`{-~]++(?=[\t\n\r 0-9A-Za-z]|\Z)"  # symbols, but apostrophes can start a word's ending
+    r"|\n(?=[!-~])"
+    r"|[^\S\x1C-\x1F]*+[\S\x1C-\x1F]++|\s++"  # anything else up to the next white space
+)
 KEYS_PER_INDEX = 1 << 20
 NO_KEY = -(1 << 63)  # stands for a null id
 
 
-class Encoder:
-    """Encodes texts with a tokenizer, each distinct word once.
+class Encoder(dict[str, bytes]):
+    """Encodes texts with a byte-level tokenizer, and remembers the ids of each distinct part.
 
-    Byte-level tokenizers never join a space that follows other text to what
-    is before it, so a text is encoded as its first word and then the others
-    with their space. Runs of white space can reach over a cut; texts with
-    such runs, or with a special token, are cut only after other text or not at all.
+    Such a tokenizer first splits a text into words (with the space before
+    them), numbers, symbols and white space, and encodes each piece on its own.
+    ``PARTS`` cuts only where it splits too, whatever comes before or after. A
+    text with a special token is encoded as a whole.
+
+    A broadcast encoder stays in its Python worker, so later tasks there know
+    the words of earlier ones.
     """
 
     def __init__(self, tokenizer: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import re
-
         from tokenizers import Tokenizer
 
+        self.json = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(special) or "(?!)")
-        self.runs = re.compile(r"\s\s")
-        self.blank = re.compile(r"\s")
-        self.line_break = (self.tokenizer.encode("\n", add_special_tokens=False).ids or [-1])[0]
-        self.safe_cuts = re.compile(r"(?<=\S)(?= )")
-        self.words: dict[str, bytes] = {}
-
-    def cut(self, text: str) -> list[str]:
-        """Parts to encode on their own.
-
-        A part that starts with ``WHOLE`` or a line break is text as it stands;
-        any other follows a space.
-        """
-        if self.whole.search(text):
-            return [WHOLE + text]
-        if self.runs.search(text):
-            first, *others = self.safe_cuts.split(text)
-            return [WHOLE + first, *[WHOLE + part for part in others]]
-        return (WHOLE + text.replace("\n", " \n")).split(" ")
-
-    def learn(self, new: list[str]) -> None:
-        """Encode parts that were not seen before, most of them as lines of one text."""
-        lines, alone = [], []
-        for part in new:
-            body = part.removeprefix(WHOLE) if part[:1] == WHOLE else part[1:] if part[:1] == "\n" else part
-            plain = body and not self.blank.search(body) and not self.whole.search(body)
-            (lines if plain else alone).append((part, body if part[:1] in (WHOLE, "\n") else " " + body))
-        ids = np.array(self.tokenizer.encode("\n".join(x for _, x in lines), add_special_tokens=False).ids, self.kind)
-        cuts = [-1, *np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
-        if len(cuts) == len(lines) + 1:
-            data, size = ids.tobytes(), self.kind.itemsize
-            start = np.array([self.line_break], self.kind).tobytes()
-            for (part, _), one, other in zip(lines, cuts[:-1], cuts[1:]):
-                self.words[part] = (start if part[0] == "\n" else b"") + data[(one + 1) * size : other * size]
+        self.special = re.compile("|".join(special) or "(?!)")
+        self.model = self.tokenizer.model
+        self.held = 0
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self.json,)
+
+    def __missing__(self, part: str) -> bytes:
+        if part.isascii() and part.removeprefix(" ").isalpha():
+            # Letters stand for themselves in the model's alphabet, and a space is written as one too.
+            ids = [token.id for token in self.model.tokenize(part.replace(" ", "\u0120"))]
         else:
-            alone += lines
-        for part, _ in alone:
-            text = part[1:] if part[:1] == WHOLE else part if part[:1] == "\n" else " " + part
-            self.words[part] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        self[part] = found = np.array(ids, self.kind).tobytes()
+        self.held += len(part)
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            parts = [self.cut(text) for text in texts[at : at + TEXTS_AT_ONCE]]
-            wanted = set().union(*parts)
-            if len(self.words) + len(wanted) > CACHED:
-                self.words.clear()
-            self.learn(list(wanted - self.words.keys()))
-            for some in parts:
-                yield b"".join(map(self.words.__getitem__, some))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for text in texts:
+            if self.held > CACHED:
+                self.clear()
+                self.held = 0
+            parts = [text] if self.special.search(text) else PARTS.findall(text)
+            yield b"".join(map(self.__getitem__, parts))
 
 
-def write_shard(tokenizer: Broadcast, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def write_shard(shared: Broadcast, folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Writes the task's documents as one shard; returns a row per key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, sizes = Encoder(tokenizer.value), [], []
+        encoder, keys, sizes = shared.value, [], []
         path, out = create(folder, "ids", "bin")
         end = np.array([END_ID], encoder.kind).tobytes()
         with out:
@@ -198,7 +180,7 @@ def write_tokens(documents: DataFrame, doc_id: Column, text: Column, tokenizer:
     """
     session = documents.sparkSession
     with open(tokenizer) as f:
-        shared = session.sparkContext.broadcast(f.read())
+        shared = session.sparkContext.broadcast(Encoder(f.read()))
     rows = documents.select(
         F.coalesce(doc_id.cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     ).withColumn("tie", F.xxhash64("text"))
