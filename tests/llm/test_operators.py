@@ -88,7 +88,7 @@ def test_perfect_hash_numbers_every_key_once():
 def test_encoder_agrees_with_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
         encoder = Encoder(f.read())
-    parts = ["a", "b ", "  ", "\n", "\t", "'s", "é", "<|endoftext|>", "a\nb", " x", ".", " (", "7", "\u2014", "\x1c", "\xa0", "\u0301"]
+    parts = ["a", "b ", "  ", "\n", "\t", "'s", "é", "\u00d7", "ŝ", "<|endoftext|>", "a\nb", " x", ".", " (", "7", "\u2014", "\x1c", "\xa0", "\u0301"]
     texts = ["".join(p) for p in itertools.product(parts, repeat=4)]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert np.frombuffer(ids, "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
