@@ -6,7 +6,9 @@ run is rare where a line is not, and two documents that share a passage of the
 minimum length share its first run. Each run leads only to the first document
 that holds it, so the number of pairs stays below the number of runs however
 many documents repeat a passage. Each pair is aligned by patience diff, and the
-aligned blocks go from the later document.
+aligned blocks go from the later document. An alignment keeps one order, so
+short common lines can hide a passage that crosses them; the runs that both
+still share then go too.
 """
 
 from __future__ import annotations
@@ -66,14 +68,25 @@ def runs(lines: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
     n = len(lines)
     if not n:
         return lines
+    starts, ends = spans(words, least)
+    whole = not len(starts)
+    if whole:
+        starts, ends = np.zeros(1, int), np.full(1, n)
+    return np.unique(mix(span_hashes(lines, starts, ends) + np.uint64(whole)))
+
+
+def spans(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line of each run of ``least`` words, and the line after its last."""
     total = np.concatenate([[0], np.cumsum(words)])
     ends = np.searchsorted(total, total[:-1] + least)
-    whole = total[-1] < least
-    starts = np.zeros(1, int) if whole else np.flatnonzero(ends <= n)
-    ends = np.full(1, n) if whole else ends[starts]
-    up, down = np.cumprod(np.full(n, BASE)), np.cumprod(np.full(n, INVERSE))
+    starts = np.flatnonzero(ends <= len(words))
+    return starts, ends[starts]
+
+
+def span_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    up, down = np.cumprod(np.full(len(lines), BASE)), np.cumprod(np.full(len(lines), INVERSE))
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines * up)])
-    return np.unique(mix((running[ends] - running[starts]) * down[starts] + np.uint64(whole)))
+    return (running[ends] - running[starts]) * down[starts]
 
 
 def align(one: list[int], other: list[int]) -> list[tuple[int, int]]:
@@ -133,12 +146,41 @@ def ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def shared_runs(later: list[int], words: list[int], earlier: list[int], least: int, gone: set[int]) -> list[tuple[int, int]]:
+    """Blocks of the later document's remaining lines that lie in a run of ``least`` words of both documents.
+
+    Runs are taken from every line on and up to every line, which together
+    cover each common passage to both its ends.
+    """
+    known = dict(zip(later, words))
+    one, other = (np.array(x, np.int64).view(np.uint64) for x in (later, earlier))
+    # A line that only the earlier document has keeps its run from matching, whatever its length.
+    counts, counts_other = np.array(words, int), np.array([known.get(x, least) for x in earlier], int)
+    lost = np.isin(np.arange(len(later)), list(gone))
+    shared = np.zeros(len(later), bool)
+    for way in (slice(None), slice(None, None, -1)):
+        starts, ends = spans(counts[way], least)
+        before = np.concatenate([[0], np.cumsum(lost[way])])
+        whole = before[starts] == before[ends]
+        starts, ends = starts[whole], ends[whole]
+        if not len(starts):
+            break
+        hit = np.isin(span_hashes(one[way], starts, ends), span_hashes(other[way], *spans(counts_other[way], least)))
+        change = np.zeros(len(later) + 1, int)
+        np.add.at(change, starts[hit], 1)
+        np.add.at(change, ends[hit], -1)
+        shared[way] |= np.cumsum(change)[:-1] > 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], shared, [False]])))
+    return [(int(a), int(b)) for a, b in edges.reshape(-1, 2)]
+
+
 def common_blocks(later: list[int], words: list[int], earlier: list[int], least: int) -> list[tuple[int, int]]:
     """Blocks of the later document's lines to delete, as first line and line after the last.
 
     A block is a row of lines that the earlier document has in a row too, with
     ``least`` words or making up the whole text. What is left is aligned again
-    until nothing more is found, so passages in another order go too.
+    until nothing more is found, so passages in another order go too; then the
+    runs that are still shared go, which short lines in another order had hidden.
     """
     gone: set[int] = set()
     out: list[tuple[int, int]] = []
@@ -153,7 +195,7 @@ def common_blocks(later: list[int], words: list[int], earlier: list[int], least:
                 blocks.append([i, i + 1, j + 1])
         new = [(a, b) for a, b, _ in blocks if sum(words[a:b]) >= least or b - a == len(later)]
         if not new:
-            return sorted(out)
+            return sorted(out + shared_runs(later, words, earlier, least, gone))
         out += new
         for a, b in new:
             gone.update(range(a, b))

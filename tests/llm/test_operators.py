@@ -80,6 +80,29 @@ def test_repeated_passage_goes_from_the_later_document(spark):
     assert found[2].holders == [1] and found[2].removed[0][:2] == (0, len(PASSAGE))
 
 
+def test_passage_goes_though_short_lines_cross_it(spark):
+    rows = [(1, "menu\n" + PASSAGE), (2, PASSAGE + "\nmenu")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.repeated_passages(docs, F.col("doc_id"), F.col("text")).collect()}
+    assert [(r.first_char, r.end_char) for r in found[2].removed] == [(0, len(PASSAGE))]
+    assert found[1].n_removed_lines == 0
+
+
+def test_no_common_passage_stays_in_any_order():
+    chance = np.random.default_rng(3)
+    for _ in range(300):
+        words = chance.integers(0, 6, 12)
+        later, earlier = (chance.integers(0, 12, n).tolist() for n in (14, 18))
+        blocks = line_dedup.common_blocks(later, words[later].tolist(), earlier, 8)
+        gone = {i for a, b in blocks for i in range(a, b)}
+        rows = {tuple(earlier[a:b]) for a in range(18) for b in range(a + 1, 19)}
+        for a, b in itertools.combinations(range(15), 2):
+            common = tuple(later[a:b]) in rows and words[later[a:b]].sum() >= 8
+            assert not common or gone & set(range(a, b))
+        for a, b in blocks:
+            assert words[later[a:b]].sum() >= 8
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64))
     assert sorted(perfect_hash.number(perfect_hash.build(keys), keys)) == list(range(len(keys)))
