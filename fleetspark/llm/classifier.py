@@ -7,8 +7,10 @@ unlabelled documents that it is sure about for the other view, over several
 rounds. Both views are calibrated on documents kept aside, and a last small
 model combines them.
 
-Training takes a bounded sample (``SAMPLE_DOCUMENTS``); scoring reads every
-document whole, in one pass without a shuffle.
+Training takes bounded samples (``SAMPLES``) of the documents labelled good, of
+those labelled bad and of the others, so that labels count however few they are
+in a large corpus; scores are corrected for the shares drawn. Scoring reads
+every document whole, in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ from fleetspark.functions.shipping import ship_by_value
 from fleetspark.llm.common import carried, struct_type, table
 from fleetspark.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, hash_words, text_bytes
 
-SAMPLE_DOCUMENTS = 24_000  # expected size of the training sample, labelled or not
+SAMPLES = {1: 8000, 0: 8000, -1: 8000}  # most documents to expect of those labelled good, labelled bad and unlabelled
+DRAWS = 1 << 40
+SLICE = 1024  # documents whose bytes are weighed at once, to save memory
+LEAST_LABELS = 8  # of either kind
 VOCABULARY = 1000  # most words that the content view weighs
 LEAST_GAIN = 16  # half of the G statistic; chance reaches it for one word in a hundred million
 GROUPS = 32  # sources and languages share so many indicators
@@ -38,6 +43,12 @@ BYTE_KINDS[[b for b in range(128) if NOT_ALPHANUMERIC[b]]] = 3
 BYTE_KINDS[WHITE_SPACE] = 4
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def metadata(batch: pa.RecordBatch, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Surface statistics and indicators of source and language, one row per document."""
     data, edges = text_bytes(batch["text"])
@@ -60,16 +71,17 @@ def metadata(batch: pa.RecordBatch, words: np.ndarray, starts: np.ndarray) -> np
 
 def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Both views of the sampled documents: distinct word hashes and metadata."""
-    for batch in batches:
+    for batch in slices(batches):
         words, starts = hash_words(batch["text"], NOT_ALPHANUMERIC)
         content = [np.unique(words[a:b]).view(np.int64) for a, b in zip(starts[:-1], starts[1:])]
         yield pa.RecordBatch.from_arrays(
             [
-                batch["doc_id"],
+                batch["draw"],
+                batch["y"],
                 pa.array(content, pa.list_(pa.int64())),
                 pa.array(list(metadata(batch, *hash_words(batch["text"], WHITE_SPACE))), pa.list_(pa.float64())),
             ],
-            ["doc_id", "words", "metadata"],
+            ["draw", "y", "words", "metadata"],
         )
 
 
@@ -157,7 +169,7 @@ def score(model: dict, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
         vocabulary, (content, facts) = known["vocabulary"], known["weights"]
-        for batch in batches:
+        for batch in slices(batches):
             words, starts = hash_words(batch["text"], NOT_ALPHANUMERIC)
             at = np.searchsorted(vocabulary, words).clip(max=len(vocabulary) - 1)
             hit = np.flatnonzero(vocabulary[at] == words)
@@ -168,7 +180,7 @@ def score(model: dict, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
             seen = (metadata(batch, *hash_words(batch["text"], WHITE_SPACE)) - known["center"]) / known["spread"]
             views = [logit(np.clip(x, -30, 30)[:, None], s) for x, s in zip((one, logit(seen, facts)), known["scales"])]
             both = logit(np.column_stack(views), known["combined"])
-            chances = [pa.array(1 / (1 + np.exp(-x)), pa.float64()) for x in (*views, both)]
+            chances = [pa.array(1 / (1 + np.exp(-x - known["shift"])), pa.float64()) for x in (*views, both)]
             yield pa.RecordBatch.from_arrays(
                 [carried(batch, keep), *chances], ["row", "content_score", "metadata_score", "quality_score"]
             )
@@ -176,40 +188,56 @@ def score(model: dict, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def training_sample(documents: DataFrame, known: DataFrame) -> tuple[DataFrame, dict[int, int], dict[int, float]]:
+    """Documents to learn from with their label ``y`` (-1 without one), and the number and the drawn share of each kind.
+
+    A document is drawn by its id.
+    """
+    draw = F.xxhash64("doc_id")
+    kinds = documents.select(F.col("doc_id").cast("long").alias("doc_id"), draw.alias("draw")).join(known, "doc_id", "left")
+    kinds = kinds.select("draw", F.coalesce("y", F.lit(-1)).alias("y"))
+    counts = {kind: 0 for kind in SAMPLES} | {r["y"]: r["count"] for r in kinds.groupBy("y").count().collect()}
+    shares = {kind: min(1.0, most / max(1, counts[kind])) for kind, most in SAMPLES.items()}
+    limit = F.lit(0)
+    for kind, share in shares.items():
+        limit = F.when(F.col("y") == kind, F.lit(int(share * DRAWS))).otherwise(limit)
+    drawn = kinds.where(F.pmod("draw", F.lit(DRAWS)) < limit).groupBy("draw").agg(F.max("y").alias("y"))
+    # The bounds keep this table small, so the texts need no shuffle to meet it.
+    texts = documents.select(draw.alias("draw"), "text", "source", "lang").join(F.broadcast(drawn), "draw")
+    return texts, counts, shares
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, good: Column, keep: list[str]) -> DataFrame:
     """The chance that each document is good.
 
     ``documents`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels``
     has ``doc_id``, and ``good`` is a boolean expression over it. Null labels
     and labels of unknown documents are ignored. Null texts are empty; null
-    sources and languages are values of their own. Where the sample has no
-    label, or only one kind, nothing can be learnt and all chances are the
-    share of good labels (1 without any).
+    sources and languages are values of their own. With fewer than
+    ``LEAST_LABELS`` good or bad documents nothing can be learnt, and all
+    chances are the share of good labels (1 without any).
 
     Returns one row per input row: ``row`` (its columns named in ``keep``, as
     a struct), ``content_score``, ``metadata_score`` and ``quality_score``.
     """
-    session = documents.sparkSession
-    total = documents.count()
-    share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, total)) * (1 << 20))
-    sample = (
-        documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
-        .select("doc_id", "text", "source", "lang")
-        .mapInArrow(features, "doc_id long, words array<long>, metadata array<double>")
-    )
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), good.cast("int").alias("y")).where("y is not null")
-    rows = sample.join(known.groupBy("doc_id").agg(F.min("y").alias("y")), "doc_id", "left").orderBy("doc_id").toArrow()
-    y = np.asarray(rows["y"].fill_null(-1))
-    if len(set(y[y >= 0].tolist())) < 2 or min((y == 0).sum(), (y == 1).sum()) < 8:
-        chance = F.lit(float(y[y >= 0].mean()) if (y >= 0).any() else 1.0)
+    sample, counts, shares = training_sample(documents, known.groupBy("doc_id").agg(F.min("y").alias("y")))
+    sample = sample.select("draw", "y", "text", "source", "lang")
+    rows = sample.mapInArrow(features, "draw long, y int, words array<long>, metadata array<double>").toArrow()
+    order = np.argsort(np.asarray(rows["draw"]), kind="stable")
+    y = np.asarray(rows["y"])[order]
+    if min((y == 0).sum(), (y == 1).sum()) < LEAST_LABELS:
+        labelled = counts[0] + counts[1]
+        chance = F.lit(counts[1] / labelled if labelled else 1.0)
         return documents.select(
             F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
             *[chance.alias(name) for name in ("content_score", "metadata_score", "quality_score")],
         )
     words = [np.asarray(x.values).view(np.uint64) for x in rows["words"]]
-    model = co_train(words, np.array(rows["metadata"].to_pylist()), y)
+    model = co_train([words[i] for i in order], np.array(rows["metadata"].to_pylist())[order], y)
+    model["shift"] = float(np.log(shares[0] / shares[1]))
     return documents.mapInArrow(
-        score(session.sparkContext.broadcast(model), keep),
+        score(documents.sparkSession.sparkContext.broadcast(model), keep),
         f"row {struct_type(documents, keep)}, content_score double, metadata_score double, quality_score double",
     )
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetspark.llm import hmm, line_dedup, perfect_hash, top_k, url_rules, warc
+from fleetspark.llm import classifier, hmm, line_dedup, perfect_hash, top_k, url_rules, warc
 from fleetspark.llm.decontaminate import find_benchmark_passages
 from fleetspark.llm.mixing import mix_to_weights, word_count
 from fleetspark.llm.near_dedup import near_duplicates
@@ -160,3 +160,18 @@ def test_top_k_equals_brute_force(spark):
         order = sorted((-int(whole[i] @ whole[q]), i) for i in range(120) if i != q)[:5]
         wanted += [(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)]
     assert sorted(tuple(r) for r in found) == wanted
+
+
+def test_few_labels_in_a_large_corpus_still_teach(spark):
+    bad = F.col("doc_id") % 3 == 0
+    text = F.concat_ws(" ", F.lit("some text"), F.when(bad, "rubbish").otherwise("prose"), F.col("doc_id") % 100)
+    docs = spark.range(120_000).select(
+        F.col("id").alias("doc_id"), F.lit("web").alias("source"), F.lit("en").alias("lang")
+    ).withColumn("text", text)
+    labels = spark.range(0, 120_000, 2000).select(F.col("id").alias("doc_id"))
+    scored = classifier.score_quality(docs, labels, ~bad, keep=["doc_id"])
+    rows = scored.groupBy((F.col("row.doc_id") % 3 == 0).alias("bad")).agg(
+        F.min("quality_score").alias("low"), F.max("quality_score").alias("high")
+    )
+    found = {r.bad: r for r in rows.collect()}
+    assert found[True].high < 0.5 < found[False].low
