@@ -191,9 +191,9 @@ def score(model: dict, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]],
 def training_sample(documents: DataFrame, known: DataFrame) -> tuple[DataFrame, dict[int, int], dict[int, float]]:
     """Documents to learn from with their label ``y`` (-1 without one), and the number and the drawn share of each kind.
 
-    A document is drawn by its id.
+    A document is drawn by its id and text; rows that repeat both count as about one.
     """
-    draw = F.xxhash64("doc_id")
+    draw = F.xxhash64("doc_id", "text")
     kinds = documents.select(F.col("doc_id").cast("long").alias("doc_id"), draw.alias("draw")).join(known, "doc_id", "left")
     kinds = kinds.select("draw", F.coalesce("y", F.lit(-1)).alias("y"))
     counts = {kind: 0 for kind in SAMPLES} | {r["y"]: r["count"] for r in kinds.groupBy("y").count().collect()}
@@ -201,10 +201,10 @@ def training_sample(documents: DataFrame, known: DataFrame) -> tuple[DataFrame,
     limit = F.lit(0)
     for kind, share in shares.items():
         limit = F.when(F.col("y") == kind, F.lit(int(share * DRAWS))).otherwise(limit)
-    drawn = kinds.where(F.pmod("draw", F.lit(DRAWS)) < limit).groupBy("draw").agg(F.max("y").alias("y"))
+    drawn = kinds.where(F.pmod("draw", F.lit(DRAWS)) < limit).groupBy("draw").agg(F.max("y").alias("y"), F.count("*").alias("repeats"))
     # The bounds keep this table small, so the texts need no shuffle to meet it.
     texts = documents.select(draw.alias("draw"), "text", "source", "lang").join(F.broadcast(drawn), "draw")
-    return texts, counts, shares
+    return texts.where(F.rand(1) * F.col("repeats") < 1), counts, shares
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, good: Column, keep: list[str]) -> DataFrame:
