@@ -28,7 +28,11 @@ def _tree(root):
 def test_read_snapshot_and_snapshots(spark, scratch_dir):
     root = _tree(scratch_dir)
     one = api.read_snapshot(spark, os.path.join(root, "data_Q1_2020/2020-02-29.csv"))
-    assert {tuple(r) for r in one.collect()} == {("2/29/20", "s6", "CT1", 0), ("2/29/20", "s8", "ST100", 1)}
+    place = ("data_Q1_2020/2020-02-29.csv", 2020, 1)
+    assert one.columns == [
+        "date", "serial_number", "model", "failure", "source_file", "source_year", "source_quarter"]
+    assert {tuple(r) for r in one.collect()} == {
+        ("2/29/20", "s6", "CT1", 0, *place), ("2/29/20", "s8", "ST100", 1, *place)}
     rows = api.read_snapshots(spark, [os.path.join(root, "data_Q1_2020")])
     assert {(r["source_file"], r["serial_number"]) for r in rows.collect()} == {
         ("data_Q1_2020/2020-02-29.csv", "s6"), ("data_Q1_2020/2020-02-29.csv", "s8")}
