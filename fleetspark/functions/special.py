@@ -77,6 +77,21 @@ def chi2_ppf(p: float, dof: float) -> float:
     return (lo + hi) / 2.0
 
 
+def poisson_quantile(p: float, mean: float) -> int:
+    """Smallest count that a Poisson variable stays within with probability ``p`` or more."""
+
+    def reached(n: int) -> bool:
+        return 1.0 - gamma_p(n + 1, mean) >= p
+
+    low, high, step = -1, int(mean), 1 + int(math.sqrt(mean))
+    while not reached(high):
+        low, high, step = high, high + step, 2 * step
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if reached(middle) else (middle, high)
+    return high
+
+
 def weibull_censored_mle(t: np.ndarray, failed: np.ndarray, weight: np.ndarray):
     """Shape and scale maximizing the right-censored Weibull log-likelihood.
 

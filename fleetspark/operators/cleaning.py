@@ -34,34 +34,36 @@ def most_frequent(counted: DataFrame, value: str, count_col: str = "n"):
     return best["v"]
 
 
-def clean_drive_days(rows: DataFrame) -> DataFrame:
+def clean_drive_days(rows: DataFrame, counters: tuple[str, ...] = ()) -> DataFrame:
     """One row per serial and parsed row date from raw snapshot rows.
 
     model: most frequent non-null model of the merged lines, ties to the
     smallest; failure and the counters: largest non-null value; lines: merged
-    line count. Rows without serial or parseable date are left out.
+    line count. Rows without serial or parseable date are left out. Further
+    ``counters`` are merged alike and added behind the other columns.
 
     Two hash aggregates: first per (serial, day, model), which collapses
     repeated lines map-side before the shuffle, then per (serial, day).
     """
+    merged_columns = (*MAX_MERGED, *(c for c in counters if c not in MAX_MERGED))
     parsed = rows.where(F.col("serial_number").isNotNull()).select(
         "serial_number",
         parse_snapshot_date("date").alias("day"),
         "model",
-        *MAX_MERGED,
+        *merged_columns,
     )
     per_model = parsed.groupBy("serial_number", "day", "model").agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in MAX_MERGED]
+        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in merged_columns]
     )
     merged = per_model.groupBy("serial_number", "day").agg(
         most_frequent(per_model, "model").alias("model"),
-        *[F.max(c).alias(c) for c in MAX_MERGED],
+        *[F.max(c).alias(c) for c in merged_columns],
         F.sum("n").alias("lines"),
     )
     # Unparseable days are dropped after the merge (one group per serial), so
     # the date parse is evaluated once per line rather than again in a filter.
     merged = merged.where(F.col("day").isNotNull())
-    return merged.withColumn("model_prefix", brand_of("model")).select(*CLEAN_COLUMNS)
+    return merged.withColumn("model_prefix", brand_of("model")).select(*CLEAN_COLUMNS, *merged_columns[len(MAX_MERGED):])
 
 
 QUARANTINE_RULES = ("null_serial", "bad_date", "date_mismatch", "null_model", "bad_failure")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import cleaning, completeness, quality
+from fleetspark.operators import cleaning, completeness, quality, redelivery
 from fleetspark.plans.context import Fleet
+from fleetspark.session import materialize
 from fleetspark.sources.tables import SNAPSHOT_COLUMNS
 
 
@@ -84,3 +85,10 @@ def serials_in_several_datacenters(spark: SparkSession, folder: str) -> DataFram
     """Drives reported under more than one datacenter, with their day range."""
     return quality.serials_in_several_datacenters(
         Fleet.load(spark, folder).eligible_rows("serial_number", "datacenter", "date"))
+
+
+def redelivered_file_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Each re-delivered snapshot file against the earlier file for the same day."""
+    fleet = Fleet.load(spark, folder)
+    pairs = materialize(redelivery.redelivered_files(fleet.files()), "redelivered-files")
+    return redelivery.redelivered_file_diff(fleet.snapshots, pairs)

@@ -9,10 +9,10 @@ from fleetspark.operators import cleaning, reliability
 from fleetspark.plans.context import Fleet
 
 
-def clean_days(spark: SparkSession, folder: str) -> DataFrame:
+def clean_days(spark: SparkSession, folder: str, counters: tuple[str, ...] = ()) -> DataFrame:
     fleet = Fleet.load(spark, folder)
-    return cleaning.clean_drive_days(fleet.eligible_rows(
-        "serial_number", "date", "model", *cleaning.MAX_MERGED))
+    rows = fleet.eligible_rows("serial_number", "date", "model", *cleaning.MAX_MERGED, *counters)
+    return cleaning.clean_drive_days(rows, counters)
 
 
 def lifetimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,3 +136,31 @@ def failure_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     from fleetspark.operators import prediction
 
     return prediction.failure_risk_scores(clean_days(spark, folder))
+
+
+def lifetime_hazard_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """How age at first sight and capacity change a drive's hazard, among drives of one brand."""
+    from fleetspark.operators import hazard
+    from fleetspark.session import materialize
+
+    days = materialize(clean_days(spark, folder), "drive-days")
+    drives = materialize(hazard.drive_covariates(days, reliability.drive_lifetimes(days)), "drive-covariates")
+    return hazard.proportional_hazards(drives, hazard.COVARIATES)
+
+
+def smart_counter_trend_before_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SMART counter and brand: how it changes before failures and in healthy drives."""
+    from fleetspark.operators import counter_trends
+    from fleetspark.session import materialize
+
+    days = materialize(clean_days(spark, folder, counter_trends.COUNTERS), "drive-days")
+    changes = counter_trends.counter_changes(days, reliability.drive_lifetimes(days))
+    return counter_trends.compare_changes(materialize(changes, "counter-changes"))
+
+
+def fleet_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balance of the fleet per brand: joined, failed, retired and in service."""
+    from fleetspark.operators import fleet_flow
+    from fleetspark.session import materialize
+
+    return fleet_flow.fleet_flow_by_month(materialize(lifetimes(spark, folder), "lifetimes"))

@@ -3,7 +3,8 @@
 ``drive_snapshots`` holds one row per data line of a daily file with its
 provenance (``source_file``, ``file_modified_at``); ``snapshot_files`` lists
 every entry of the unpacked archive tree with its header line; ``archives``
-lists the downloaded archive files.
+lists the downloaded archive files; ``drive_placements`` is the register of where
+each drive sits.
 """
 
 from __future__ import annotations
@@ -39,3 +40,7 @@ def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "archives")
+
+
+def drive_placements(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "drive_placements")
