@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.cleaning import CLEAN_DRIVE_DAYS_CTE
+from fleetspark.operators.reliability import lifetimes_cte
+
 SILENT_DAYS = 7  # a drive not reported for longer than this has retired
 
 
@@ -40,3 +43,24 @@ def fleet_flow_by_month(lifetimes: DataFrame, silent_days: int = SILENT_DAYS) ->
         .na.fill(0, list(days))
         .select(F.year("month").alias("year"), F.month("month").alias("month"), "model_prefix", *days, balance.alias("in_service"))
     )
+
+
+# The same balance in SQL, used to cross-check the plan.
+FLEET_FLOW_BY_MONTH_SQL = f"""
+WITH {CLEAN_DRIVE_DAYS_CTE},
+{lifetimes_cte()},
+e AS (SELECT MAX(last_day) AS latest FROM lifetimes),
+moves AS (
+  SELECT model_prefix, date_trunc('month', first_day) AS month, date_trunc('month', CASE WHEN failed THEN failure_day
+         WHEN last_day < latest - 7 THEN last_day END) AS gone, failed FROM lifetimes, e
+),
+months AS (
+  SELECT model_prefix, unnest(generate_series(MIN(month), (SELECT date_trunc('month', latest) FROM e), INTERVAL 1 MONTH)) AS month
+  FROM moves GROUP BY model_prefix
+)
+SELECT CAST(year(m.month) AS INTEGER) AS year, CAST(month(m.month) AS INTEGER) AS month, m.model_prefix,
+       COUNT(*) FILTER (v.month = m.month) AS joined, COUNT(*) FILTER (v.gone = m.month AND failed) AS failed,
+       COUNT(*) FILTER (v.gone = m.month AND NOT failed) AS retired,
+       COUNT(*) FILTER (v.month <= m.month) - COUNT(*) FILTER (v.gone <= m.month) AS in_service
+FROM months m JOIN moves v ON v.model_prefix = m.model_prefix GROUP BY m.month, m.model_prefix
+"""

@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.dates import parse_snapshot_date
+from fleetspark.functions.dates import parse_date_sql, parse_snapshot_date
 from fleetspark.functions.special import gamma_p, poisson_quantile
+from fleetspark.operators.cleaning import CLEAN_DRIVE_DAYS_CTE
+from fleetspark.operators.reliability import lifetimes_cte
 
 PLACE = ("entry_id", "datacenter", "chassis", "slot", "firmware")
 PLACED_COLUMNS = ("serial_number", "day", "model_prefix", "failure", *PLACE)
@@ -224,3 +226,53 @@ def spare_stock(placed: DataFrame, lifetimes: DataFrame, days: int = STOCK_DAYS,
         .withColumn("expected_failures", F.col("drives") * days * F.col("rate"))
         .select("datacenter", "model", "drives", "expected_failures", stock("expected_failures").alias("spares"))
     )
+
+
+# SQL statements of the same results, used to cross-check the DataFrame plans.
+PLACED_CTE = f"""
+{CLEAN_DRIVE_DAYS_CTE},
+entries AS (
+  SELECT serial_number, valid_from, entry_id, datacenter, chassis, slot, firmware FROM (
+    SELECT *, row_number() OVER (PARTITION BY serial_number, valid_from
+      ORDER BY entry_id DESC, datacenter DESC NULLS LAST, chassis DESC NULLS LAST, slot DESC NULLS LAST, firmware DESC NULLS LAST) AS rn
+    FROM drive_placements WHERE serial_number IS NOT NULL AND valid_from IS NOT NULL) t WHERE rn = 1
+),
+placed AS (
+  SELECT c.serial_number, c.day, c.model_prefix, c.failure, e.entry_id, e.datacenter, e.chassis, e.slot, e.firmware
+  FROM clean c ASOF LEFT JOIN entries e ON c.serial_number = e.serial_number AND c.day >= e.valid_from
+)"""
+
+PLACED_DRIVE_DAYS_SQL = f"WITH {PLACED_CTE}\nSELECT * FROM placed"
+
+PLACEMENT_REGISTER_AUDIT_SQL = f"""
+WITH {PLACED_CTE},
+issues AS (
+  SELECT serial_number, 'unregistered' AS issue, day FROM placed WHERE entry_id IS NULL
+  UNION ALL
+  SELECT p.serial_number, 'site_conflict', p.day FROM placed p WHERE EXISTS (
+    SELECT 1 FROM rows_in r WHERE r.serial_number = p.serial_number AND {parse_date_sql('r.date')} = p.day AND r.datacenter <> p.datacenter)
+  UNION ALL
+  SELECT p.serial_number, 'shared_slot', p.day FROM placed p WHERE EXISTS (
+    SELECT 1 FROM placed o WHERE o.day = p.day AND o.datacenter = p.datacenter AND o.chassis = p.chassis AND o.slot = p.slot
+      AND o.serial_number <> p.serial_number)
+)
+SELECT serial_number, issue, COUNT(*) AS days, MIN(day) AS first_day, MAX(day) AS last_day FROM issues GROUP BY 1, 2
+UNION ALL
+SELECT DISTINCT serial_number, 'never_reported', 0, CAST(NULL AS DATE), CAST(NULL AS DATE) FROM drive_placements
+WHERE serial_number IS NOT NULL AND serial_number NOT IN (SELECT serial_number FROM clean)
+"""
+
+REPLACEMENT_LAG_BY_DATACENTER_SQL = f"""
+WITH {PLACED_CTE},
+{lifetimes_cte()},
+sites AS (SELECT l.*, p.day, p.datacenter FROM lifetimes l JOIN placed p USING (serial_number) WHERE l.model IS NOT NULL AND p.datacenter IS NOT NULL),
+lags AS (
+  SELECT f.serial_number, f.datacenter, MIN(n.first_day) - f.failure_day AS lag
+  FROM sites f LEFT JOIN sites n
+    ON n.day = n.first_day AND n.model = f.model AND n.datacenter = f.datacenter AND n.first_day > f.failure_day
+  WHERE f.day = f.failure_day GROUP BY f.serial_number, f.datacenter, f.failure_day
+)
+SELECT datacenter, COUNT(*) AS failures, COUNT(lag) AS replaced, CAST(quantile_cont(lag, 0.5) AS DOUBLE) AS median_lag_days,
+       CAST(MIN(lag) AS INTEGER) AS min_lag_days, CAST(MAX(lag) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY datacenter
+"""

@@ -241,7 +241,7 @@ def _with_clean(body: str) -> str:
     return f"WITH {CLEAN_DRIVE_DAYS_CTE},\n{body}"
 
 
-def _lifetimes_cte() -> str:
+def lifetimes_cte() -> str:
     from fleetspark.functions.brands import brand_case_sql
 
     return f"""
@@ -270,7 +270,7 @@ events AS (
 )"""
 
 
-DRIVE_LIFETIMES_SQL = _with_clean(_lifetimes_cte() + "\nSELECT * FROM lifetimes")
+DRIVE_LIFETIMES_SQL = _with_clean(lifetimes_cte() + "\nSELECT * FROM lifetimes")
 FAILURE_EVENTS_SQL = _with_clean(_events_cte() + "\nSELECT * FROM events")
 
 ROWS_AFTER_FAILURE_SQL = _with_clean("""
@@ -330,7 +330,7 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY failures DESC
 SELECT year, rank, model, failures, drive_days FROM r WHERE rank <= 5
 """)
 
-COHORT_FAILURE_RATES_SQL = _with_clean(_lifetimes_cte() + """
+COHORT_FAILURE_RATES_SQL = _with_clean(lifetimes_cte() + """
 SELECT CAST(year(first_day) AS INTEGER) AS cohort_year, CAST(quarter(first_day) AS INTEGER) AS cohort_quarter, model_prefix,
        CAST(COUNT(*) AS BIGINT) AS drives,
        CAST(SUM(CASE WHEN failure_day IS NOT NULL AND failure_day - first_day <= 364 THEN 1 ELSE 0 END) AS BIGINT) AS failed_365,

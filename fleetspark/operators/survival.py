@@ -131,9 +131,9 @@ def smart_precursor_rates(clean: DataFrame, lifetimes: DataFrame, days: int = PR
 
 
 def _survival_sql() -> str:
-    from fleetspark.operators.reliability import _lifetimes_cte, _with_clean
+    from fleetspark.operators.reliability import lifetimes_cte, _with_clean
 
-    return _with_clean(_lifetimes_cte() + """,
+    return _with_clean(lifetimes_cte() + """,
 d AS (SELECT model, CAST(COALESCE(failure_day, last_day) - first_day + 1 AS INTEGER) AS t,
              CAST(failed AS INTEGER) AS event FROM lifetimes WHERE model IS NOT NULL),
 pt AS (SELECT model, t, COUNT(*) AS ended, SUM(event) AS failures FROM d GROUP BY 1, 2),
@@ -147,9 +147,9 @@ FROM f WINDOW w AS (PARTITION BY model ORDER BY t ROWS UNBOUNDED PRECEDING)
 
 
 def _precursor_sql() -> str:
-    from fleetspark.operators.reliability import _lifetimes_cte, _with_clean
+    from fleetspark.operators.reliability import lifetimes_cte, _with_clean
 
-    return _with_clean(_lifetimes_cte() + """,
+    return _with_clean(lifetimes_cte() + """,
 x AS (SELECT c.serial_number, l.model_prefix, l.failed, c.smart_5_raw, c.smart_187_raw, c.smart_197_raw
       FROM clean c JOIN lifetimes l ON l.serial_number = c.serial_number
       WHERE NOT l.failed OR c.day BETWEEN l.failure_day - 30 AND l.failure_day),

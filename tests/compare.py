@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("drive_snapshots", "snapshot_files", "archives")
+TABLES = ("drive_snapshots", "snapshot_files", "archives", "drive_placements")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
