@@ -180,11 +180,11 @@ def test_few_labels_in_a_large_corpus_still_teach(spark):
 def test_training_sample_stays_bounded_without_ids(spark, monkeypatch):
     sizes = []
     train = classifier.co_train
-    monkeypatch.setattr(classifier, "co_train", lambda words, facts, y: sizes.append(len(y)) or train(words, facts, y))
+    monkeypatch.setattr(classifier, "co_train", lambda rows, *more: sizes.append(len(rows)) or train(rows, *more))
     named = F.when(F.col("id") < 200, F.col("id"))
     docs = spark.range(80_000).select(
         named.alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("web").alias("source"), F.lit("en").alias("lang")
     )
     labels = spark.range(200).withColumnRenamed("id", "doc_id")
     assert classifier.score_quality(docs, labels, F.col("doc_id") % 2 == 0, keep=["doc_id"]).count() == 80_000
-    assert len(sizes) == 1 and sizes[0] < 30_000
+    assert len(sizes) == 1 and sizes[0] <= 200
