@@ -11,7 +11,7 @@ Confirmed links give connected components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ SKETCH = 256  # bits
 SMALL_NODE = 8
 PIVOTS = 3
 DEPTH = 5
+BLOCK = 1 << 17  # shingles of members of a crowd that are compared at once
 
 SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * BASE)
 FLIPS, FACTORS = (SEEDS >> np.uint64(32)).astype(np.uint32), SEEDS.astype(np.uint32) | np.uint32(1)
@@ -151,37 +152,96 @@ def different_bits(one: str, other: str) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def stragglers(crowds: DataFrame, found: DataFrame) -> DataFrame:
-    """Members of a crowd outside its main component, each with every other member.
+def blocks(members: DataFrame, name: str) -> DataFrame:
+    """``crowd``, ``block`` and the members in it, as lists named with ``name``.
+
+    A block has about ``BLOCK`` shingles, or one larger member.
+    """
+    sizes = members.groupBy("crowd").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    lists = [F.collect_list(c).alias(f"{name}_{c}") for c in ("set_key", "root", "bits", "shingles")]
+    spread = F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("block")
+    return members.join(sizes, "crowd").groupBy("crowd", "blocks", spread).agg(*lists)
+
+
+def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of the lists, and where each list starts (one more at the end)."""
+    return np.asarray(lists.flatten()), np.append(0, np.cumsum(np.asarray(lists.value_lengths(), np.int64)))
+
+
+def link_blocks(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between components that two blocks hold; one for each two components that they join."""
+    most = most_apart(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            one, other = ({c: row[f"{side}_{c}"][0].values for c in ("set_key", "root", "bits", "shingles")} for side in ("one", "other"))
+            keys, keys_b = np.asarray(one["set_key"]), np.asarray(other["set_key"])
+            roots, roots_b = np.asarray(one["root"]).copy(), np.asarray(other["root"]).copy()
+            bits, bits_b = (flat(x["bits"])[0].view(np.uint64).reshape(-1, SKETCH // 64) for x in (one, other))
+            (sets, starts), (sets_b, starts_b) = flat(one["shingles"]), flat(other["shingles"])
+            sizes_b, links = np.diff(starts_b), []
+            for i, key in enumerate(keys):
+                own = np.sort(sets[starts[i] : starts[i + 1]])
+                near = (np.bitwise_count(bits_b ^ bits[i]).sum(axis=1, dtype=np.int64) <= most) & (roots_b != roots[i])
+                near &= np.minimum(sizes_b, len(own)) * 100 >= np.maximum(sizes_b, len(own)) * percent
+                for j in np.flatnonzero(near).tolist():
+                    if roots_b[j] == roots[i]:
+                        continue  # joined by now
+                    found = sets_b[starts_b[j] : starts_b[j + 1]]
+                    shared = int((own[np.searchsorted(own, found).clip(max=len(own) - 1)] == found).sum())
+                    if shared * 100 >= (len(own) + len(found) - shared) * percent:
+                        links.append((key, keys_b[j]))
+                        gone = roots_b[j]
+                        roots_b[roots_b == gone], roots[roots == gone] = roots[i], roots[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(x)) for x in zip(*links)], ["a", "b"])
+
+    return run
+
+
+def stragglers(crowds: DataFrame, found: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of each crowd's members outside its main component to all its other members.
 
     What stays large to the last level is a crowd of near-duplicates, which the
-    pivots have joined by now; only the few that they missed are left to compare.
+    pivots have joined by now; only the few that they missed are left to
+    compare. Nodes with the same main component count as one crowd. Blocks are
+    compared on full sets where they lie, and only links are written out.
     """
-    members = crowds.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "root", F.coalesce("root", "set_key")
-    )
-    main = members.groupBy("node").agg(F.mode("root").alias("main"))
-    outside = members.join(main, "node").where("root <> main").select("node", F.col("set_key").alias("a"), "root")
-    return (
-        outside.join(members.select("node", F.col("set_key").alias("b"), F.col("root").alias("root_b")), "node")
-        .where("root <> root_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    rooted = crowds.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    main = rooted.groupBy("node").agg(F.mode("root", deterministic=True).alias("crowd"))
+    members = saved(
+        rooted.join(main, "node").select("crowd", "set_key", "root").distinct()
+        .join(classes.select("set_key", "n_shingles", "bits"), "set_key"),
+        "near-crowds",
     )
+    outside = members.where("root <> crowd")
+    members = members.join(outside.select("crowd").distinct(), "crowd", "left_semi")
+    everyone = blocks(members.join(sets, "set_key"), "other").withColumnRenamed("blocks", "all_blocks")
+    counts = everyone.select("crowd", "all_blocks").distinct()
+    apart = blocks(outside.join(sets, "set_key"), "one").drop("block", "blocks").join(counts, "crowd")
+    # Every block of outsiders meets every block of the crowd, each meeting under a key of its own.
+    meeting = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1))).drop("all_blocks")
+    return everyone.drop("all_blocks").join(meeting, ["crowd", "block"]).mapInArrow(link_blocks(percent), "a long, b long")
+
+
+def most_apart(percent: int) -> float:
+    """Bits in which the sketches of two sets of the wanted similarity may differ.
+
+    They differ in half of the rest of the bits; five standard deviations more are allowed.
+    """
+    differing = (100 - percent) / 200
+    return SKETCH * differing + 5 * (SKETCH * differing * (1 - differing)) ** 0.5
 
 
 def likely_pairs(candidates: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that sizes and sketches leave open, with the bits that differ."""
     features = classes.select("set_key", "n_shingles", "bits")
     other = features.select(F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
-    # Two sets of the wanted similarity differ in half of the rest of the bits; allow five standard deviations more.
-    differing = (100 - percent) / 200
-    most = SKETCH * differing + 5 * (SKETCH * differing * (1 - differing)) ** 0.5
     return (
         candidates.join(features.withColumnRenamed("set_key", "a"), "a")
         .join(other, "b")
         .withColumn("apart", different_bits("bits", "bits_b"))
-        .where(F.col("apart") <= most)
+        .where(F.col("apart") <= most_apart(percent))
         .where(F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
         .select("a", "b", "n_shingles", "n_b", "apart")
     )
@@ -199,16 +259,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def class_components(
-    pairs: DataFrame, sets: DataFrame, percent: int, links: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """``node`` and ``root`` of all classes with a confirmed link, and the links; ``links`` are known ones.
+def class_components(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``root`` of all classes with a confirmed link, and the links.
 
     Only links between different components matter. Each round therefore
     confirms the most promising pairs of every component found so far, then
     joins components; the last round takes every pair that is left.
     """
-    links = pairs.select("a", "b").limit(0) if links is None else links
+    links = pairs.select("a", "b").limit(0)
     found = connected_components(links)
     for most in (1, 8, None):
         roots = found.select("node", "root")
@@ -273,9 +331,8 @@ def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent:
     )
     found, links = class_components(pairs, sets, percent)
     if not crowds.isEmpty():
-        missed = saved(likely_pairs(stragglers(crowds, found), classes, percent), "near-missed")
-        if not missed.isEmpty():
-            found, _ = class_components(missed, sets, percent, links)
+        missed = saved(stragglers(crowds, found, classes, sets, percent), "near-missed")
+        found = connected_components(links.unionByName(missed))
     roots = members.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key")
     )
