@@ -3,10 +3,11 @@
 Vectors are cut into slices of components, and each slice has its own scores.
 First, every slice lists its best partial scores for each query; what they add
 up to is a lower bound for the k-th best whole score. Second, the bound divided
-by the number of slices goes back to the slices as a cutoff: a vector below it
-in every slice cannot be among the best, so only entries that reach it are
-collected. Third, vectors that the collected entries leave open are scored as a
-whole.
+by the number of slices goes back as a cutoff: a vector below it in every slice
+cannot be among the best, so only the others are collected. Third, their scores
+in the remaining slices are added, and those that reach the bound are written
+out. All slices of a block of vectors lie together, so the last two phases
+happen in one place and few scores ever move.
 
 Partial scores can be negative; each slice counts from its lowest one, which
 moves all scores of a query alike.
@@ -26,7 +27,7 @@ from fleetspark.llm.common import saved, table
 
 SLICES = 2
 BLOCK = 1024
-BLOCKS = "size int, slice int, ids array<long>, matrix binary"
+BLOCKS = "size int, ids array<long>, slices array<binary>"
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,15 +40,10 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(rows), BLOCK):
                 some = rows[at : at + BLOCK]
                 block = np.asarray(batch["vector"].take(pa.array(some)).flatten()).reshape(-1, size)
-                cut = [np.ascontiguousarray(x) for x in np.array_split(block, SLICES, axis=1)]
+                cut = [np.ascontiguousarray(x).tobytes() for x in np.array_split(block, SLICES, axis=1)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([size] * SLICES, pa.int32()),
-                        pa.array(range(SLICES), pa.int32()),
-                        pa.array([ids[some]] * SLICES, pa.list_(pa.int64())),
-                        pa.array([x.tobytes() for x in cut], pa.binary()),
-                    ],
-                    ["size", "slice", "ids", "matrix"],
+                    [pa.array([size], pa.int32()), pa.array([ids[some]], pa.list_(pa.int64())), pa.array([cut], pa.list_(pa.binary()))],
+                    ["size", "ids", "slices"],
                 )
 
 
@@ -61,43 +57,44 @@ def products(q: bytes, n: int, c: bytes, m: int) -> np.ndarray:
     return one @ other.T
 
 
-def entries(slice_no: int, q_ids: np.ndarray, c_ids: np.ndarray, scores: np.ndarray, rows, columns, lowest) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.full(len(rows), slice_no), pa.int32()),
-            pa.array(q_ids[rows], pa.int64()),
-            pa.array(c_ids[columns], pa.int64()),
-            pa.array(scores[rows, columns], pa.int64()),
-            pa.array(lowest[rows], pa.int64()),
-        ],
-        ["slice", "q", "c", "part", "lowest"],
-    )
-
-
-ENTRIES = "slice int, q long, c long, part long, lowest long"
+def scored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Each pair of blocks with the ids of queries and vectors, and their scores in every slice."""
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1)
+            q_ids, c_ids = np.asarray(row["q_ids"][0].values), np.asarray(row["ids"][0].values)
+            slices = zip(row["q_slices"][0].as_py(), row["slices"][0].as_py())
+            yield row, q_ids, c_ids, [products(q, len(q_ids), c, len(c_ids)) for q, c in slices]
 
 
-def score_blocks(k: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each pair of blocks, the k best partial scores of every query, or with None all from its cutoff on."""
+def list_best(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each pair of blocks and slice, the k best partial scores of every query, and its lowest one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch[name][i] for name in batch.schema.names}
-                q_ids, c_ids = np.asarray(row["q_ids"].values), np.asarray(row["ids"].values)
-                scores = products(row["q_matrix"].as_py(), len(q_ids), row["matrix"].as_py(), len(c_ids))
-                lowest = scores.min(axis=1)
-                if k is None:
-                    rows, columns = np.nonzero(scores >= np.asarray(row["cutoffs"].values)[:, None])
-                else:
-                    most = min(k, len(c_ids))
-                    columns = np.argpartition(scores, len(c_ids) - most, axis=1)[:, -most:].ravel()
-                    rows = np.repeat(np.arange(len(q_ids)), most)
-                yield entries(row["slice"].as_py(), q_ids, c_ids, scores, rows, columns, lowest)
+        for _, q_ids, c_ids, parts in scored_blocks(batches):
+            most = min(k, len(c_ids))
+            rows = np.repeat(np.arange(len(q_ids)), most)
+            for i, scores in enumerate(parts):
+                columns = np.argpartition(scores, len(c_ids) - most, axis=1)[:, -most:].ravel()
+                found = (np.full(len(rows), i, np.int32), q_ids[rows], c_ids[columns], scores[rows, columns], scores.min(axis=1)[rows])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["slice", "q", "c", "part", "lowest"])
 
     return run
 
 
+def collect_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole scores that reach their query's least one, of vectors that reach the cutoff in some slice."""
+    for row, q_ids, c_ids, parts in scored_blocks(batches):
+        limits = row["limits"][0].values
+        cutoffs = np.asarray(limits.field("cutoffs").flatten()).reshape(len(q_ids), -1)
+        rows, columns = np.nonzero(np.any([part >= cutoffs[:, i, None] for i, part in enumerate(parts)], axis=0))
+        scores = np.sum([part[rows, columns] for part in parts], axis=0)
+        good = scores >= np.asarray(limits.field("least"))[rows]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(q_ids[rows[good]]), pa.array(c_ids[columns[good]]), pa.array(scores[good].astype(np.int64))], ["q", "c", "score"]
+        )
+
+
 def best(df: DataFrame, by: str, k: int) -> DataFrame:
     """The rows whose ``score`` is at least the k-th best of their ``by``."""
     ranked = df.withColumn("rank", F.rank().over(Window.partitionBy(by).orderBy(F.desc("score"))))
@@ -115,12 +112,12 @@ def best_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         "share", F.pmod(F.xxhash64("ids"), F.lit(spread))
     )
     asked = saved(queries.select("v", "vector").mapInArrow(pack, BLOCKS), "top-queries").select(
-        "size", "slice", F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix")
+        "size", F.col("ids").alias("q_ids"), F.col("slices").alias("q_slices")
     )
     shares = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("share")
-    keys = ["size", "slice", "share"]
+    keys = ["size", "share"]
 
-    lists = saved(blocks.join(asked.select("*", shares), keys).mapInArrow(score_blocks(k), ENTRIES), "top-lists")
+    lists = saved(blocks.join(asked.select("*", shares), keys).mapInArrow(list_best(k), "slice int, q long, c long, part long, lowest long"), "top-lists")
     floors = lists.groupBy("q", "slice").agg(F.min("lowest").alias("floor"))
     bound = (
         lists.join(floors, ["q", "slice"])
@@ -132,55 +129,25 @@ def best_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         # With fewer than k vectors listed there is no bound yet.
         .agg(F.when(F.count("*") == k, F.min("score")).otherwise(0).alias("bound"))
     )
-    cutoffs = saved(
-        floors.join(bound, "q").select(
-            "q", "slice", "floor", (F.col("floor") + F.ceil(F.col("bound") / SLICES)).alias("cutoff")
-        ),
-        "top-cutoffs",
-    )
-
-    with_cutoffs = (
-        asked.select("size", "slice", "q_matrix", "q_ids", F.posexplode("q_ids").alias("at", "q"))
-        .join(cutoffs, ["q", "slice"])
-        .groupBy("size", "slice", "q_ids", "q_matrix")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "cutoff"))).cutoff.alias("cutoffs"))
-    )
-    collected = saved(
-        blocks.join(with_cutoffs.select("*", shares), keys).mapInArrow(score_blocks(None), ENTRIES), "top-entries"
-    )
-    # A slice without an entry adds at least its floor and less than its cutoff.
-    limits = cutoffs.groupBy("q").agg(F.sum("floor").alias("floors"), F.sum("cutoff").alias("cutoffs"))
-    summed = (
-        collected.join(cutoffs, ["q", "slice"])
-        .groupBy("q", "c")
+    limits = (
+        floors.join(bound, "q")
+        .groupBy("q")
         .agg(
-            F.sum("part").alias("seen"),
-            F.count("*").alias("slices"),
-            F.sum("floor").alias("seen_floor"),
-            F.sum("cutoff").alias("seen_cutoff"),
-        )
-        .join(limits, "q")
-        .select(
-            "q",
-            "c",
-            "slices",
-            (F.col("seen") + F.col("floors") - F.col("seen_floor")).alias("score"),
-            (F.col("seen") + F.col("cutoffs") - F.col("seen_cutoff")).alias("highest"),
+            F.sort_array(F.collect_list(F.struct("slice", (F.col("floor") + F.ceil(F.col("bound") / SLICES)).alias("cutoff")))).alias("cutoffs"),
+            (F.sum("floor") + F.first("bound")).alias("least"),
         )
+        .select("q", F.struct(F.col("cutoffs.cutoff").alias("cutoffs"), "least").alias("limits"))
     )
-    ranked = summed.withColumn("rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"))))
-    sure = ranked.where(F.col("rank") == k).select("q", F.col("score").alias("sure"))
-    open_pairs = saved(
-        summed.join(sure, "q", "left").where(F.col("sure").isNull() | (F.col("highest") >= F.col("sure"))), "top-open"
+    with_limits = (
+        asked.select("*", F.posexplode("q_ids").alias("at", "q"))
+        .join(saved(limits, "top-limits"), "q")
+        .groupBy("size", "q_ids", "q_slices")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "limits"))).limits.alias("limits"))
     )
-    whole = F.aggregate(F.zip_with("vector", "asked", lambda x, y: x * y), F.lit(0).cast("long"), lambda s, x: s + x)
-    resolved = (
-        open_pairs.where(F.col("slices") < SLICES)
-        .join(vectors.select(F.col("v").alias("c"), "vector"), "c")
-        .join(queries.select(F.col("v").alias("q"), F.col("vector").alias("asked")), "q")
-        .select("q", "c", whole.alias("score"))
+    collected = saved(
+        blocks.join(with_limits.select("*", shares), keys).mapInArrow(collect_scores, "q long, c long, score long"), "top-scores"
     )
-    return best(open_pairs.where(F.col("slices") == SLICES).select("q", "c", "score").unionByName(resolved), "q", k)
+    return best(collected, "q", k)
 
 
 def search(embeddings: DataFrame, vec_id: Column, vector: Column, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
