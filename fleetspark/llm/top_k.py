@@ -1,10 +1,10 @@
 """Exact top-k search by inner product, in three phases with one threshold.
 
 Vectors are cut into slices of components, and each slice has its own scores.
-First, every slice lists its best partial scores for each query; what they add
-up to is a lower bound for the k-th best whole score. Second, the bound divided
-by the number of slices goes back as a cutoff: a vector below it in every slice
-cannot be among the best, so only the others are collected. Third, their scores
+First, every slice lists its best vectors for each query; the k-th best of
+their whole scores is a lower bound for the k-th best of all. Second, the bound
+divided by the number of slices goes back as a cutoff: a vector below it in
+every slice cannot be among the best, so only the others are collected. Third, their scores
 in the remaining slices are added, and those that reach the bound are written
 out. All slices of a block of vectors lie together, so the last two phases
 happen in one place and few scores ever move.
@@ -68,16 +68,25 @@ def scored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
 
 
 def list_best(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each pair of blocks and slice, the k best partial scores of every query, and its lowest one."""
+    """For each pair of blocks and query, the k best whole scores of the vectors that lead in some slice.
+
+    With them goes the lowest partial score of every slice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, q_ids, c_ids, parts in scored_blocks(batches):
             most = min(k, len(c_ids))
-            rows = np.repeat(np.arange(len(q_ids)), most)
-            for i, scores in enumerate(parts):
-                columns = np.argpartition(scores, len(c_ids) - most, axis=1)[:, -most:].ravel()
-                found = (np.full(len(rows), i, np.int32), q_ids[rows], c_ids[columns], scores[rows, columns], scores.min(axis=1)[rows])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["slice", "q", "c", "part", "lowest"])
+            lowest = np.stack([part.min(axis=1) for part in parts], axis=1)
+            whole = np.sum(parts, axis=0)
+            leads = np.zeros(whole.shape, bool)
+            for part in parts:
+                np.put_along_axis(leads, np.argpartition(part, len(c_ids) - most, axis=1)[:, -most:], True, axis=1)
+            scores = np.where(leads, whole, np.iinfo(np.int64).min)
+            best = np.partition(scores, len(c_ids) - most, axis=1)[:, -most:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(q_ids), pa.array(list(best), pa.list_(pa.int64())), pa.array(list(lowest), pa.list_(pa.int64()))],
+                ["q", "scores", "lowest"],
+            )
 
     return run
 
@@ -117,27 +126,22 @@ def best_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     shares = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("share")
     keys = ["size", "share"]
 
-    lists = saved(blocks.join(asked.select("*", shares), keys).mapInArrow(list_best(k), "slice int, q long, c long, part long, lowest long"), "top-lists")
-    floors = lists.groupBy("q", "slice").agg(F.min("lowest").alias("floor"))
-    bound = (
-        lists.join(floors, ["q", "slice"])
-        .groupBy("q", "c")
-        .agg(F.sum(F.col("part") - F.col("floor")).alias("score"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"))))
-        .where(F.col("rank") <= k)
-        .groupBy("q")
-        # With fewer than k vectors listed there is no bound yet.
-        .agg(F.when(F.count("*") == k, F.min("score")).otherwise(0).alias("bound"))
+    lists = saved(
+        blocks.join(asked.select("*", shares), keys).mapInArrow(list_best(k), "q long, scores array<long>, lowest array<long>"), "top-lists"
     )
-    limits = (
-        floors.join(bound, "q")
-        .groupBy("q")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slice", (F.col("floor") + F.ceil(F.col("bound") / SLICES)).alias("cutoff")))).alias("cutoffs"),
-            (F.sum("floor") + F.first("bound")).alias("least"),
-        )
-        .select("q", F.struct(F.col("cutoffs.cutoff").alias("cutoffs"), "least").alias("limits"))
+    floors = lists.groupBy("q").agg(*[F.min(F.get("lowest", F.lit(i))).alias(f"floor{i}") for i in range(SLICES)])
+    kth = (
+        lists.select("q", F.explode("scores").alias("score"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"))))
+        .where(F.col("rank") == k)
+        .select("q", F.col("score").alias("least"))
     )
+    floor = [F.col(f"floor{i}") for i in range(SLICES)]
+    total = sum(floor[1:], floor[0])
+    # With fewer than k vectors listed there is no bound: everything counts.
+    least = F.coalesce("least", total)
+    cutoffs = F.array(*[f + F.ceil((least - total) / SLICES) for f in floor])
+    limits = floors.join(kth, "q", "left").select("q", F.struct(cutoffs.alias("cutoffs"), least.alias("least")).alias("limits"))
     with_limits = (
         asked.select("*", F.posexplode("q_ids").alias("at", "q"))
         .join(saved(limits, "top-limits"), "q")
