@@ -30,13 +30,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates.
 
-    Rows that repeat both an id and its text become one; other rows that share
-    an id stay or go together.
+    A document is told by its id and text together, so rows that share an id,
+    or have none, are judged one by one; rows that repeat both become one.
     """
-    kept = saved(near_duplicates(docs, F.col("doc_id"), F.col("text")).where("kept").select("doc_id"), "kept-ids")
-    rows = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    repeated = kept.groupBy("doc_id").count().where("count > 1")
-    return rows if repeated.isEmpty() else rows.dropDuplicates(["doc_id", "text"])
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(rows, F.col("row_key"), F.col("text")).where("kept").select(F.col("doc_id").alias("row_key"))
+    kept = saved(kept, "kept-rows")
+    rows = rows.join(kept, "row_key", "left_semi")
+    repeated = kept.groupBy("row_key").count().where("count > 1")
+    return (rows if repeated.isEmpty() else rows.dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
