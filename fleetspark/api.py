@@ -217,6 +217,11 @@ def write_once(build: Callable[[], DataFrame], path: str, writer: Callable[[Data
     return True
 
 
+def _escaped(value: object) -> str:
+    """A partition value as a folder name, with the characters escaped that Spark escapes."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", str(value))
+
+
 def write_missing_partitions(df: DataFrame, path: str, key: str, writer=None) -> list:
     """Write each value of ``key`` into ``<path>/<key>=<value>`` unless that folder is committed.
 
@@ -225,14 +230,14 @@ def write_missing_partitions(df: DataFrame, path: str, key: str, writer=None) ->
     folder Spark names for them. Returns the values written, null last.
     """
     spark = df.sparkSession
-    done = [name.split("=", 1)[1] for name in fs.list_names(spark, path)
+    done = [re.sub("%([0-9A-F]{2})", lambda c: chr(int(c[1], 16)), name.split("=", 1)[1]) for name in fs.list_names(spark, path)
             if name.startswith(f"{key}=") and sinks.is_committed(spark, f"{path}/{name}")]
     label = F.coalesce(F.col(key).cast("string"), F.lit(NULL_PARTITION))
     todo = materialize(df.where(~label.isin(done)) if done else df, "missing-partitions")
     values = sorted((r[0] for r in todo.select(key).distinct().collect()), key=lambda v: (v is None, 0 if v is None else v))
     for v in values:
         part = todo.where(F.col(key).eqNullSafe(F.lit(v))).drop(key)
-        target = f"{path}/{key}={NULL_PARTITION if v is None else v}"
+        target = f"{path}/{key}={NULL_PARTITION if v is None else _escaped(v)}"
         if writer:
             writer(part, target)
         else:
@@ -245,6 +250,11 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     return df.orderBy(*df.columns).limit(n)
 
 
+def single_file_report(spark: SparkSession, path: str) -> DataFrame:
+    """Drives and failures per brand of one daily snapshot file, without a folder tree or listing."""
+    return reports.file_brands(read_snapshot(spark, path))
+
+
 # Composite ------------------------------------------------------------------------------------
 
 def build_reports(spark: SparkSession, source: str, out: str, first=FIRST_QUARTER, last=LAST_QUARTER,

@@ -103,10 +103,10 @@ def rule_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rows: DataFrame, accepted_path: str, quarantined_path: str) -> DataFrame:
-    """Write accepted and quarantined rows as two Parquet tables; returns the rule counts."""
+    """Write accepted and quarantined rows as two new Parquet tables; returns the rule counts."""
     accepted, quarantined = split_quarantine(rows)
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    quarantined.write.mode("overwrite").parquet(quarantined_path)
+    accepted.write.parquet(accepted_path)
+    quarantined.write.parquet(quarantined_path)
     return rule_counts(quarantined.sparkSession.read.parquet(quarantined_path))
 
 

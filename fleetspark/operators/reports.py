@@ -70,6 +70,16 @@ def daily_summary(files: DataFrame, base: DataFrame) -> DataFrame:
     )
 
 
+def file_brands(rows: DataFrame) -> DataFrame:
+    """Lines, lines with a serial and failures per brand of single snapshot files, told by their names."""
+    name = F.regexp_extract("source_file", r"([^/]*?)(?:\.csv)?$", 1)
+    return rows.groupBy(name.alias("date"), brand_of("model").alias("model_prefix")).agg(
+        F.count(F.lit(1)).alias("counts"),
+        F.count("serial_number").alias("drive_count"),
+        F.sum("failure").alias("total_failures"),
+    )
+
+
 def brand_daily(files: DataFrame, base: DataFrame, keep_source: bool = False) -> DataFrame:
     """One row per eligible file and brand with rows; files without rows give nothing."""
     joined = _with_listing(base, files, "inner")

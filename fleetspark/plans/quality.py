@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators import cleaning, completeness, quality, redelivery
 from fleetspark.plans.context import Fleet
-from fleetspark.session import materialize
+from fleetspark.session import materialize, work_dir
 from fleetspark.sources.tables import SNAPSHOT_COLUMNS
 
 
@@ -15,10 +15,17 @@ def clean_drive_days(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_drive_days(Fleet.load(spark, folder).eligible_rows())
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible rows breaking a validation rule, with the broken rules listed."""
-    rows = Fleet.load(spark, folder).eligible_rows()
-    return cleaning.split_quarantine(rows)[1]
+def quarantine_bad_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows of eligible files that break basic rules, each with the rules it breaks.
+
+    Stores three tables in ``out``, or in a new folder below the checkpoint
+    folder: ``accepted`` and ``quarantined`` rows, and ``rule_counts``.
+    """
+    out = out or work_dir(spark, "quarantine")
+    rows = Fleet.load(spark, folder).eligible_rows(*SNAPSHOT_COLUMNS)
+    counts = cleaning.write_quarantine(rows, f"{out}/accepted", f"{out}/quarantined")
+    counts.coalesce(1).write.parquet(f"{out}/rule_counts")
+    return spark.read.parquet(f"{out}/quarantined")
 
 
 def duplicate_drive_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,11 @@ def test_write_once_and_missing_partitions(spark, scratch_dir):
     assert api.write_missing_partitions(odd.where("k = 'b'"), os.path.join(scratch_dir, "odd"), "k") == ["b"]
     assert api.write_missing_partitions(odd, os.path.join(scratch_dir, "odd"), "k") == ["", None]
     assert api.write_missing_partitions(odd, os.path.join(scratch_dir, "odd"), "k") == []
+    paths = spark.createDataFrame([("a/b", 1), ("50%: x", 2), ("é", 3)], "k string, n int")
+    assert api.write_missing_partitions(paths, os.path.join(scratch_dir, "paths"), "k") == ["50%: x", "a/b", "é"]
+    assert api.write_missing_partitions(paths, os.path.join(scratch_dir, "paths"), "k") == []
+    read = spark.read.option("header", True).csv(os.path.join(scratch_dir, "paths"))
+    assert {tuple(r) for r in read.collect()} == {("1", "a/b"), ("2", "50%: x"), ("3", "é")}
     calls = []
     out = os.path.join(scratch_dir, "once")
     assert api.write_once(lambda: calls.append(1) or df, out, lambda d, p: d.write.csv(p))
@@ -114,3 +119,15 @@ def test_files_are_late_by_fractions_of_a_second(spark):
         [("a.csv", "2020-01-01", "2020-01-03 00:00:00"), ("b.csv", "2020-01-01", "2020-01-03 00:00:00.5")],
         "path string, file_label string, at string").selectExpr("path", "file_label", "timestamp(at) modified_at")
     assert [(r["path"], r["hours_late"]) for r in late_file_arrivals(files).collect()] == [("b.csv", 48)]
+
+
+def test_report_of_a_single_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "2020-02-29 (1).csv")
+    with open(path, "w") as f:
+        f.write("model,failure,date,serial_number\nCT1,,2/29/20,s6\nST100,1,2/29/20,s8\nST1,0,never,\nST1,0,,s8\n")
+    assert {tuple(r) for r in api.single_file_report(spark, path).collect()} == {
+        ("2020-02-29 (1)", "CT", 1, 1, None), ("2020-02-29 (1)", "Seagate", 3, 2, 1)}
+    for text in ("", "model,failure,date,serial_number\n"):
+        with open(path, "w") as f:
+            f.write(text)
+        assert api.single_file_report(spark, path).count() == 0

@@ -4,8 +4,7 @@ import pytest
 
 from fleetspark.plans import brand_reports, quality, reliability, reports
 
-JOBS = [reports.daily_failure_report, reports.brand_daily_report, reports.brand_yearly_report,
-        quality.clean_drive_days, reliability.drive_lifetimes, brand_reports.brand_failure_rollup]
+JOBS = [reports.daily_rows, quality.clean_drive_days, reliability.drive_lifetimes, brand_reports.brand_failure_rollup]
 
 
 def _plan(df):
@@ -22,7 +21,7 @@ def test_raw_rows_meet_only_the_listing(spark, sf001, job):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(reports.brand_yearly_report(spark, sf001))
+    plan = _plan(brand_reports.brand_failure_rollup(spark, sf001))
     scan = next(line for line in plan.splitlines() if "drive_snapshots.parquet" in line)
-    # The yearly report needs no row date, so even `date` is pruned from the scan.
+    # Totals per quarter need no row date, so even `date` is pruned from the scan.
     assert "ReadSchema: struct<model:string,failure:int,source_file:string>" in scan

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import sinks, storage
@@ -139,3 +140,33 @@ def test_quarantine_writes_two_tables_and_rule_counts(spark, scratch_dir):
     reasons = sorted(r["reasons"] for r in spark.read.parquet(quar).collect())
     assert reasons == ["bad_date,bad_failure", "bad_date,bad_failure", "date_mismatch,null_model,bad_failure",
                        "null_serial"]
+
+
+def test_report_jobs_store_and_reuse_their_output(spark, sf001, scratch_dir):
+    from fleetspark.plans import quality, reports
+
+    out = os.path.join(scratch_dir, "stored")
+    jobs = (reports.daily_failure_report, reports.brand_daily_report, reports.brand_yearly_report)
+    first = [sorted(map(tuple, job(spark, sf001, out).collect()), key=repr) for job in jobs]
+    assert all(first)
+    for name in ("daily_summary", "brand_yearly", "brand_daily/source_year=2020"):
+        parts = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".csv")]
+        assert len(parts) == 1 and sinks.is_committed(spark, os.path.join(out, name))
+    # Committed output is read back: a folder without tables is never looked at.
+    assert sorted(map(tuple, jobs[0](spark, "nowhere", out).collect()), key=repr) == first[0]
+    assert sorted(map(tuple, jobs[2](spark, "nowhere", out).collect()), key=repr) == first[2]
+    os.remove(os.path.join(out, "brand_daily/source_year=2020/_SUCCESS"))
+    assert sorted(map(tuple, jobs[1](spark, sf001, out).collect()), key=repr) == first[1]
+
+    bad = quality.quarantine_bad_rows(spark, sf001, os.path.join(scratch_dir, "rules"))
+    counts = {r.rule: r["rows"] for r in spark.read.parquet(os.path.join(scratch_dir, "rules/rule_counts")).collect()}
+    assert counts["null_model"] == bad.where("reasons like '%null_model%'").count() > 0
+
+
+def test_a_quarter_folder_without_daily_files_is_present(spark, scratch_dir):
+    from fleetspark.sources.csvtree import check_quarters_present
+
+    os.makedirs(os.path.join(scratch_dir, "data_Q1_2020"))
+    check_quarters_present(spark, scratch_dir, (2020, 1), (2020, 1))
+    with pytest.raises(FileNotFoundError, match="data_Q2_2020"):
+        check_quarters_present(spark, scratch_dir, (2020, 1), (2020, 2))
