@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.llm.common import saved
 
+TASK_LINKS = 1 << 18  # links that one task takes; fewer than that need no shuffle at all
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it reaches, for every node of ``links`` (``a``, ``b``).
@@ -26,6 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
         before = state
+        links = links.coalesce(1 + state[0] // TASK_LINKS)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
