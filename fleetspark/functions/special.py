@@ -77,6 +77,26 @@ def chi2_ppf(p: float, dof: float) -> float:
     return (lo + hi) / 2.0
 
 
+def binomial_tail(k: int, n: int, p: float) -> float:
+    """Probability of at least ``k`` successes in ``n`` trials that each succeed with probability ``p``.
+
+    Adds up the side of ``k`` on which terms fall off, about sqrt(n) of them.
+    """
+    if k <= 0:
+        return 1.0
+    odds, above = p / (1 - p), k > n * p
+    i = k if above else k - 1
+    term = math.exp(
+        math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p)
+    )
+    total = 0.0
+    while term > total * _EPS:
+        total += term
+        term *= (n - i) / (i + 1) * odds if above else i / (n - i + 1) / odds
+        i += 1 if above else -1
+    return min(1.0, total) if above else max(0.0, 1.0 - total)
+
+
 def poisson_quantile(p: float, mean: float) -> int:
     """Smallest count that a Poisson variable stays within with probability ``p`` or more."""
 

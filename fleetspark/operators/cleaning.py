@@ -45,25 +45,58 @@ def clean_drive_days(rows: DataFrame, counters: tuple[str, ...] = ()) -> DataFra
     Two hash aggregates: first per (serial, day, model), which collapses
     repeated lines map-side before the shuffle, then per (serial, day).
     """
-    merged_columns = (*MAX_MERGED, *(c for c in counters if c not in MAX_MERGED))
+    return merge_lines(count_lines(rows, counters), counters)
+
+
+def merged_columns(counters: tuple[str, ...] = ()) -> tuple[str, ...]:
+    return (*MAX_MERGED, *(c for c in counters if c not in MAX_MERGED))
+
+
+def count_lines(rows: DataFrame, counters: tuple[str, ...] = ()) -> DataFrame:
+    """Lines per serial, parsed day and model (``n``), with the largest value of each counter."""
+    columns = merged_columns(counters)
     parsed = rows.where(F.col("serial_number").isNotNull()).select(
         "serial_number",
         parse_snapshot_date("date").alias("day"),
         "model",
-        *merged_columns,
+        *columns,
     )
-    per_model = parsed.groupBy("serial_number", "day", "model").agg(
-        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in merged_columns]
+    return parsed.groupBy("serial_number", "day", "model").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in columns]
     )
+
+
+def merge_lines(per_model: DataFrame, counters: tuple[str, ...] = (), keep_models: bool = False) -> DataFrame:
+    """One drive-day from its counted lines.
+
+    ``keep_models`` adds ``models``, the lines of each model, with which later
+    lines of the same day can still be merged in (see ``add_lines``).
+    """
+    columns = merged_columns(counters)
+    models = [F.collect_list(F.struct("model", "n")).alias("models")] if keep_models else []
     merged = per_model.groupBy("serial_number", "day").agg(
         most_frequent(per_model, "model").alias("model"),
-        *[F.max(c).alias(c) for c in merged_columns],
+        *[F.max(c).alias(c) for c in columns],
         F.sum("n").alias("lines"),
+        *models,
     )
     # Unparseable days are dropped after the merge (one group per serial), so
     # the date parse is evaluated once per line rather than again in a filter.
     merged = merged.where(F.col("day").isNotNull())
-    return merged.withColumn("model_prefix", brand_of("model")).select(*CLEAN_COLUMNS, *merged_columns[len(MAX_MERGED):])
+    further = [*columns[len(MAX_MERGED):], *(["models"] if keep_models else [])]
+    return merged.withColumn("model_prefix", brand_of("model")).select(*CLEAN_COLUMNS, *further)
+
+
+def add_lines(days: DataFrame, per_model: DataFrame, counters: tuple[str, ...] = ()) -> DataFrame:
+    """Drive-days with ``models`` after further counted lines, as if all lines had come at once."""
+    columns = merged_columns(counters)
+    before = days.select("serial_number", "day", F.explode("models").alias("of"), *columns).select(
+        "serial_number", "day", "of.model", "of.n", *columns
+    )
+    counted = before.unionByName(per_model).groupBy("serial_number", "day", "model").agg(
+        F.sum("n").alias("n"), *[F.max(c).alias(c) for c in columns]
+    )
+    return merge_lines(counted, counters, keep_models=True)
 
 
 QUARANTINE_RULES = ("null_serial", "bad_date", "date_mismatch", "null_model", "bad_failure")

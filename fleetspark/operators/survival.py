@@ -71,23 +71,29 @@ def weibull_fit(lifetimes: DataFrame, min_failures: int = MIN_WEIBULL_FAILURES)
     return fitted.where(F.col("failures") >= min_failures)
 
 
-def poisson_afr_bounds(per_model: DataFrame) -> DataFrame:
-    """Add exact 95% Poisson bounds of the annualized failure rate (chi-square quantiles)."""
+def poisson_bounds(failures: str) -> tuple[F.Column, F.Column]:
+    """Exact 95% bounds of the mean behind a Poisson count (chi-square quantiles)."""
 
     @F.pandas_udf("double")
     def low(f: pd.Series) -> pd.Series:
-        return f.map(lambda v: chi2_ppf(0.025, 2.0 * v) if v > 0 else 0.0).astype("float64")
+        return f.map(lambda v: chi2_ppf(0.025, 2.0 * v) / 2 if v > 0 else 0.0).astype("float64")
 
     @F.pandas_udf("double")
     def high(f: pd.Series) -> pd.Series:
-        return f.map(lambda v: chi2_ppf(0.975, 2.0 * v + 2.0)).astype("float64")
+        return f.map(lambda v: chi2_ppf(0.975, 2.0 * v + 2.0) / 2).astype("float64")
+
+    return low(F.col(failures).cast("double")), high(F.col(failures).cast("double"))
 
+
+def poisson_afr_bounds(per_model: DataFrame) -> DataFrame:
+    """Add exact 95% Poisson bounds of the annualized failure rate."""
+    low, high = poisson_bounds("failures")
     years = F.col("drive_days") / F.lit(float(DAYS_PER_YEAR))
     return per_model.select(
         "model", "drive_days", "failures",
         (F.lit(100.0) * F.col("failures") / years).alias("afr_pct"),
-        (F.lit(100.0) * low(F.col("failures").cast("double")) / (2 * years)).alias("afr_low_pct"),
-        (F.lit(100.0) * high(F.col("failures").cast("double")) / (2 * years)).alias("afr_high_pct"),
+        (F.lit(100.0) * low / years).alias("afr_low_pct"),
+        (F.lit(100.0) * high / years).alias("afr_high_pct"),
     )
 
 

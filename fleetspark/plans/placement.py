@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.operators import placement, reliability
+from fleetspark.operators import fair_rates, placement, reliability
 from fleetspark.plans.context import Fleet
 from fleetspark.plans.reliability import clean_days, failure_events, lifetimes
 from fleetspark.session import materialize
@@ -53,3 +53,11 @@ def spare_stock_by_datacenter(spark: SparkSession, folder: str) -> DataFrame:
     days = stored_days(spark, folder)
     placed = placement.placed_drive_days(days, drive_placements(spark, folder))
     return placement.spare_stock(placed, reliability.drive_lifetimes(days))
+
+
+def firmware_upgrade_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures after each firmware upgrade against drives still on the old version at the same time."""
+    days = stored_days(spark, folder)
+    placed = placement.placed_drive_days(days, drive_placements(spark, folder))
+    counts = fair_rates.firmware_counts(placed, reliability.drive_lifetimes(days))
+    return fair_rates.upgrade_effect(materialize(counts, "firmware-counts"))

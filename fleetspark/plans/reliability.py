@@ -164,3 +164,45 @@ def fleet_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from fleetspark.session import materialize
 
     return fleet_flow.fleet_flow_by_month(materialize(lifetimes(spark, folder), "lifetimes"))
+
+
+def brand_failure_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each brand's failures against those expected of drives of the same age and capacity."""
+    from fleetspark.operators import fair_rates
+
+    return fair_rates.brand_comparison(clean_days(spark, folder))
+
+
+def rising_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Models that fail more often in a quarter than their own earlier record explains."""
+    from fleetspark.operators import fair_rates
+    from fleetspark.session import materialize
+
+    days = materialize(clean_days(spark, folder), "drive-days")
+    return fair_rates.rising_rates(days, reliability.drive_lifetimes(days))
+
+
+def failure_rate_by_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate per brand and terabytes read and written in a year."""
+    from fleetspark.operators import fair_rates
+    from fleetspark.session import materialize
+
+    days = materialize(clean_days(spark, folder, fair_rates.WORKLOAD_COUNTERS), "drive-days")
+    return fair_rates.workload_rates(days, reliability.drive_lifetimes(days))
+
+
+def replacement_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What replacing drives at a SMART threshold would have caught, and what it would have cost."""
+    from fleetspark.operators import replacement
+    from fleetspark.session import materialize
+
+    days = materialize(clean_days(spark, folder), "drive-days")
+    return replacement.replacement_backtest(days, reliability.drive_lifetimes(days))
+
+
+def failure_training_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the table that failure predictions are trained on, and read it back."""
+    from fleetspark.operators import replacement
+    from fleetspark.session import materialize
+
+    return materialize(replacement.training_features(clean_days(spark, folder)), "training-features")
