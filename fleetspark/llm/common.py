@@ -31,6 +31,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def reading_tasks(files: DataFrame) -> int:
+    """Tasks in which to read files named by a table's rows: one for each, up to a few for each core.
+
+    Left to itself, Spark sees a small table and reads all files in one task.
+    """
+    return max(1, min(files.count(), 4 * files.sparkSession.sparkContext.defaultParallelism))
+
+
 def row_hash(df: DataFrame) -> Column:
     """A hash of the whole row, to order rows that tie on everything else."""
     plain = [F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]

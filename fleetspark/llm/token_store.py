@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.shipping import ship_by_value
-from fleetspark.llm.common import saved, table
+from fleetspark.llm.common import reading_tasks, saved, table
 from fleetspark.llm.files import create, open_input
-from fleetspark.llm.perfect_hash import build, number
+from fleetspark.llm.perfect_hash import Hash, build, number
 from fleetspark.llm.words import mix
 from fleetspark.session import work_dir
 
@@ -143,10 +143,10 @@ def write_index(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     def index(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         key, first, records = (np.concatenate([np.asarray(b[c]) for b in held]) for c in ("key", "first", "records"))
         key = key.view(np.uint64)
-        levels = build(key)
-        order = np.argsort(number(levels, key))
+        places = build(key)
+        order = np.argsort(number(places, key))
         data = io.BytesIO()
-        np.savez(data, *levels, prints=fingerprint(key[order]), first=first[order], records=records[order])
+        np.savez(data, **places._asdict(), prints=fingerprint(key[order]), first=first[order], records=records[order])
         path, out = create(folder, "index", "npz")
         with out:
             out.write(data.getvalue())
@@ -216,7 +216,7 @@ def write_tokens(documents: DataFrame, doc_id: Column, text: Column, tokenizer:
 
 def find_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First record and number of records of each key that the store has."""
-    path, levels, data = None, [], {}
+    path, places, data = None, None, {}
     for batch in batches:
         paths = batch["path"].to_pylist()
         cuts = [0, *[i for i in range(1, len(paths)) if paths[i] != paths[i - 1]], len(paths)]
@@ -228,9 +228,9 @@ def find_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 with open_input(path) as f:
                     loaded = np.load(io.BytesIO(f.read()))
                 data = {name: loaded[name] for name in loaded.files}
-                levels = [data[f"arr_{i}"] for i in range(len(data) - 3)]
+                places = Hash(*[data[name] for name in Hash._fields])
             keys = np.asarray(batch["key"])[start:end]
-            at = number(levels, keys.view(np.uint64))
+            at = number(places, keys.view(np.uint64))
             known = (at >= 0) & (data["prints"][at] == fingerprint(keys.view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[known]), pa.array(data["first"][at[known]]), pa.array(data["records"][at[known]])],
@@ -293,7 +293,7 @@ def read_tokens(store: TokenStore, doc_ids: DataFrame, with_ids: bool = False) -
     return (
         placed.where(inside)
         .select("key", "record", "path", "before_records", "before_ids")
-        .repartition("path")
+        .repartition(reading_tasks(store.shards), "path")
         .sortWithinPartitions("path", "record")
         .mapInArrow(read_shards(with_ids), "key long, start long, n_tokens long, ids_crc32 long, ids array<long>")
         .select(F.when(F.col("key") != NO_KEY, F.col("key")).alias("doc_id"), "start", "n_tokens", "ids_crc32", "ids")

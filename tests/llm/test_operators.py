@@ -188,3 +188,33 @@ def test_training_sample_stays_bounded_without_ids(spark, monkeypatch):
     labels = spark.range(200).withColumnRenamed("id", "doc_id")
     assert classifier.score_quality(docs, labels, F.col("doc_id") % 2 == 0, keep=["doc_id"]).count() == 80_000
     assert len(sizes) == 1 and sizes[0] <= 200
+
+
+def test_perfect_hash_of_few_and_unknown_keys():
+    for n in (0, 1, 2, 65):
+        keys = np.arange(n, dtype=np.uint64) * np.uint64(977)
+        found = perfect_hash.build(keys)
+        assert sorted(perfect_hash.number(found, keys)) == list(range(n))
+        assert all(-1 <= i < max(n, 1) for i in perfect_hash.number(found, keys + np.uint64(5)))
+
+
+def test_stored_tokens_read_back_as_the_tokenizer_gives_them(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from tokenizers import Tokenizer
+
+    from fleetspark.llm import token_store
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    # Made up for the test: odd ids, an id given twice, null and empty texts, and a long one.
+    rows = [(7, "two words"), (None, "no id"), (-3, None), (9, ""), (4, "naïve  café\n" * 5000), (7, "two words more")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    store = token_store.write_tokens(documents, F.col("doc_id"), F.col("text"), path, f"{scratch_dir}/tokens")
+    found = token_store.read_tokens(store, documents.select("doc_id").union(spark.sql("select 12345L")), with_ids=True).collect()
+    tokenizer = Tokenizer.from_file(path)
+    expected = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]) for i, t in rows]
+    assert sorted((r.doc_id is not None, r.doc_id, r.ids) for r in found) == sorted((i is not None, i, ids) for i, ids in expected)
+    in_order, start = sorted(found, key=lambda r: r.start), 0
+    assert [r.doc_id for r in in_order] == [None, -3, 4, 7, 7, 9]
+    for row in in_order:
+        assert (row.start, row.n_tokens) == (start, len(row.ids))
+        start += row.n_tokens
