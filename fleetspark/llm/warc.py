@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetspark.functions.shipping import ship_by_value
-from fleetspark.llm.common import saved, table
+from fleetspark.llm.common import reading_tasks, saved, table
 from fleetspark.llm.files import create, open_input
 from fleetspark.session import work_dir
 
@@ -274,7 +274,7 @@ def read_warc(files: DataFrame, with_payload: bool = True) -> DataFrame:
     A record has ``record_type``; a gap has ``gap_bytes`` and ``reason``. Both
     have ``position``, their first byte in the file.
     """
-    return files.select("path").repartition("path").mapInArrow(read_files(with_payload), RECORDS_SQL)
+    return files.select("path").repartition(reading_tasks(files)).mapInArrow(read_files(with_payload), RECORDS_SQL)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
