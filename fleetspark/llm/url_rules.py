@@ -1,7 +1,8 @@
 """Allow and block rules for URLs.
 
-Each URL is expanded into expressions: every suffix of its host at a dot,
-joined with every prefix of its path that has the length of some rule's path.
+Each URL is expanded into expressions: every suffix of its host that has as
+many labels as some rule's host, joined with every prefix of its path that has
+the length of some rule's path. Very long hosts and paths give no more of them.
 Expressions meet the rules in an equality join on the first four bytes of
 their SHA-256; the full digests are compared afterwards, and of the rules that
 fit a URL the longest decides.
@@ -61,15 +62,16 @@ def apply_rules(pages: DataFrame, url: Column, rules: DataFrame, otherwise: str
         F.length("rule_host").alias("host_length"),
         F.sha2(F.concat("rule_host", "rule_path"), 256).alias("rule_digest"),
     ).withColumn("short", F.substring("rule_digest", 1, 8))
-    # As many numbers as rule paths have lengths, however many rules there are.
+    # As many numbers as rule paths have lengths, and rule hosts have label counts, however many rules there are.
     lengths = sorted(r[0] for r in split.select(F.length("rule_path")).distinct().collect())
+    depths = sorted(r[0] for r in split.select(F.size(F.split("rule_host", r"\."))).distinct().collect())
 
     # Equal URLs are judged once; only those that some rule fits come back to the rows.
     urls = pages.select(url.alias("url")).where("url is not null").distinct()
     parts = urls.select("url", F.split(url_host(F.col("url")), r"\.").alias("labels"), url_path(F.col("url")).alias("path"))
     hosts = F.transform(
-        F.sequence(F.lit(1), F.size("labels")),
-        lambda i: F.array_join(F.slice("labels", i, F.size("labels")), "."),
+        F.filter(F.array(*[F.lit(n) for n in depths]).cast("array<int>"), lambda n: n <= F.size("labels")),
+        lambda n: F.array_join(F.slice("labels", F.size("labels") - n + 1, n), "."),
     )
     paths = F.transform(
         F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path")),
