@@ -148,6 +148,32 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert hmm.forward(model, text, np.array([0]), np.array([4]))[0][0] == pytest.approx(np.log10(total))
 
 
+@pytest.mark.parametrize("block", [1, 3, 8])
+def test_expected_counts_do_not_depend_on_blocks(monkeypatch, block):
+    chance = np.random.default_rng(6)
+    model = hmm.Model(chance.dirichlet([1] * 3), chance.dirichlet([1] * 3, 3), chance.dirichlet([1] * 5, 3).T)
+    lengths = np.array([17, 8, 8, 3, 1])
+    symbols, starts = chance.integers(0, 5, lengths.sum()), np.cumsum(lengths) - lengths
+    found = []
+    for size in (100, block):
+        monkeypatch.setattr(hmm, "BLOCK", size)
+        counts = hmm.Counts.zero(model)
+        hmm.expect(model, symbols, starts, lengths, counts)
+        found.append(np.concatenate([counts.start, counts.move.ravel(), counts.emit.ravel(), [counts.likelihood]]))
+        # Every sequence starts once, every symbol is emitted once, and every other symbol follows a move.
+        assert (counts.start.sum(), counts.move.sum(), counts.emit.sum()) == pytest.approx((5, 37 - 5, 37))
+        assert counts.emit.sum(axis=1) == pytest.approx(np.bincount(symbols, minlength=5))
+    assert found[0] == pytest.approx(found[1])
+
+
+def test_url_rules_on_hosts_of_many_labels(spark):
+    hosts = ["a." * 40_000 + "net", "a." * 40_000 + "example.net", "net", "x.net."]
+    pages = spark.createDataFrame([(i, f"http://{h}/en/") for i, h in enumerate(hosts)], "page_id int, url string")
+    rules = url_rules.rule_table(spark, url_rules.RULES)
+    judged = url_rules.apply_rules(pages, F.col("url"), rules).select("row.page_id", "rule").collect()
+    assert dict(map(tuple, judged)) == {0: "net/", 1: "example.net/en/", 2: "net/", 3: None}
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = np.round(np.random.default_rng(4).normal(size=(120, 6)), 2)
     vectors[10:40] = vectors[10]
