@@ -1,8 +1,9 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
 A document is the set of its five-word shingles. Documents with the same set
-are one class, and only classes are compared. In each of several independent
-trees, a class goes to the node of one of its minwise shingles. Small nodes are
+are one class, and only classes are compared. Crowds are joined first, by a
+few pairs for each member; then only pairs between different components are
+looked for. In each of several independent trees, a class goes to the node of one of its minwise shingles. Small nodes are
 compared exhaustively. Large nodes compare every member with a few pivots and
 branch again by further minwise shingles, chosen by the path so far. Pairs that
 a 256-bit sketch rules out are dropped; the rest are confirmed on full sets.
@@ -100,36 +101,59 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def root_nodes(classes: DataFrame) -> DataFrame:
+    """``node`` and ``set_key``: the node of every class in each tree."""
+    return classes.select("set_key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
+        F.xxhash64("tree", "token").alias("node"), "set_key"
+    )
+
+
+def seed_pairs(classes: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the members of large nodes with the smallest and largest key in them.
+
+    A crowd of near-duplicates mostly has the same two in all trees, so that it
+    is joined by about two pairs for each member.
+    """
+    entries = root_nodes(classes)
+    ends = entries.groupBy("node").agg(F.count("*").alias("members"), F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+    large = entries.join(ends.where(F.col("members") > SMALL_NODE), "node").select("set_key", "low", "high").distinct()
+    pairs = large.select("set_key", F.explode(F.array("low", "high")).alias("end")).where("set_key <> end")
+    return pairs.select(F.least("set_key", "end").alias("a"), F.greatest("set_key", "end").alias("b")).distinct()
+
+
+def candidate_pairs(classes: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of classes that meet in a small node, or with a pivot of a large one.
 
+    ``found`` has the components known so far (``node``, ``root``). Only pairs
+    between different ones are returned, and nodes within one are left out.
     Also returns ``node`` and ``set_key`` of the nodes that are still large at the last level.
     """
-    entries = classes.select("set_key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "set_key"
-    )
-    found = []
+    roots = found.select(F.col("node").alias("set_key"), "root")
+    entries = root_nodes(classes).join(roots, "set_key", "left").select("node", "set_key", F.coalesce("root", "set_key").alias("root"))
+    pairs = []
     for depth in range(DEPTH):
-        # A class's key is a random number, so the smallest after a flip is a random member.
-        pivots = [F.min(F.col("set_key").bitwiseXOR(F.xxhash64("node", F.lit(i)))) for i in range(PIVOTS)]
-        nodes = entries.groupBy("node").agg(F.count("*").alias("members"), F.array(*pivots).alias("pivots"))
-        members = saved(entries.join(nodes.where("members > 1"), "node"), "near-nodes")
+        # A class's key is a random number, so the smallest after a flip is a random member. Members that
+        # are joined already come first: the others then meet them, and not each of them the others.
+        flipped = [F.shiftrightunsigned(F.col("set_key").bitwiseXOR(F.xxhash64("node", F.lit(i))), 1) for i in range(PIVOTS)]
+        order = [F.when(F.col("root") == F.col("set_key"), x).otherwise(-1 - x) for x in flipped]
+        pivots = [F.struct(F.min_by("set_key", x).alias("b"), F.min_by("root", x).alias("root_b")) for x in order]
+        nodes = entries.groupBy("node").agg(
+            F.count("*").alias("members"), F.min("root").alias("first"), F.max("root").alias("last"), F.array(*pivots).alias("pivots")
+        )
+        members = saved(entries.join(nodes.where("first <> last").drop("first", "last"), "node"), "near-nodes")
         together = (
             members.where(F.col("members") <= SMALL_NODE)
             .groupBy("node")
-            .agg(F.collect_list("set_key").alias("keys"))
-            .select("keys", F.explode("keys").alias("a"))
-            .select("a", F.explode("keys").alias("b"))
+            .agg(F.collect_list(F.struct(F.col("set_key").alias("b"), F.col("root").alias("root_b"))).alias("others"))
+            .select("others", F.explode("others").alias("one"))
+            .select(F.col("one.b").alias("a"), F.explode(F.filter("others", lambda x: x["root_b"] != F.col("one.root_b"))).alias("other"))
         )
         large = members.where(F.col("members") > SMALL_NODE)
         starred = large.select(
-            F.col("set_key").alias("a"),
-            F.explode(
-                F.transform("pivots", lambda p, i: p.bitwiseXOR(F.xxhash64("node", i)))
-            ).alias("b"),
+            F.col("set_key").alias("a"), F.explode(F.filter("pivots", lambda x: x["root_b"] != F.col("root"))).alias("other")
         )
         for some in (together, starred):
-            found.append(some.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+            pairs.append(some.select(F.least("a", "other.b").alias("a"), F.greatest("a", "other.b").alias("b")))
         if large.isEmpty():
             break
         # One further minwise shingle, and for every third node a second one.
@@ -137,14 +161,14 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         second = F.pmod(F.xxhash64("node", F.lit(-3)), F.lit(3)) == 0
         branches = F.when(second, F.array(*chosen)).otherwise(F.array(chosen[0]))
         entries = (
-            large.select("node", "set_key", F.explode(F.array_distinct(branches)).alias("i"))
+            large.select("node", "set_key", "root", F.explode(F.array_distinct(branches)).alias("i"))
             .join(classes.select("set_key", "tokens"), "set_key")
-            .select(F.xxhash64("node", "i", F.get("tokens", F.col("i"))).alias("node"), "set_key")
+            .select(F.xxhash64("node", "i", F.get("tokens", F.col("i"))).alias("node"), "set_key", "root")
         )
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct(), large.select("node", "set_key")
+    every = pairs[0]
+    for more in pairs[1:]:
+        every = every.unionByName(more)
+    return every.distinct(), large.select("node", "set_key")
 
 
 def different_bits(one: str, other: str) -> Column:
@@ -259,15 +283,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def class_components(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``node`` and ``root`` of all classes with a confirmed link, and the links.
+def class_components(
+    pairs: DataFrame, sets: DataFrame, percent: int, links: DataFrame, found: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``root`` of all classes with a confirmed link, and the links, from those known so far.
 
     Only links between different components matter. Each round therefore
     confirms the most promising pairs of every component found so far, then
     joins components; the last round takes every pair that is left.
     """
-    links = pairs.select("a", "b").limit(0)
-    found = connected_components(links)
     for most in (1, 8, None):
         roots = found.select("node", "root")
         between = (
@@ -319,17 +343,29 @@ def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent:
     )
     members = prints.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     classes = saved(prints.where("set_key is not null").drop("doc_id").distinct(), "near-classes")
-    candidates, crowds = candidate_pairs(classes)
+
+    def sets_of(keys: DataFrame, name: str) -> DataFrame:
+        # Stored first: Spark then knows how few there are, and can leave the texts where they lie.
+        holders = saved(members.join(keys.distinct(), "set_key").select("first_id").distinct(), "near-holders")
+        return saved(
+            texts.join(holders, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+            .mapInArrow(full_sets, "set_key long, shingles array<long>")
+            .dropDuplicates(["set_key"]),
+            name,
+        )
+
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("set_key")).distinct().unionByName(pairs.select(F.col("b").alias("set_key")).distinct())
+
+    seeds = saved(likely_pairs(seed_pairs(classes), classes, percent), "near-seeds")
+    sets = sets_of(ends(seeds), "near-seed-sets")
+    links = saved(confirmed(seeds, sets, percent), "near-links")
+    found = connected_components(links)
+    candidates, crowds = candidate_pairs(classes, found)
     pairs = saved(likely_pairs(candidates, classes, percent), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).unionByName(crowds.select("set_key")).distinct()
-    holders = members.join(wanted, "set_key").select("first_id").distinct()
-    sets = saved(
-        texts.join(holders, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        .mapInArrow(full_sets, "set_key long, shingles array<long>")
-        .dropDuplicates(["set_key"]),
-        "near-sets",
-    )
-    found, links = class_components(pairs, sets, percent)
+    wanted = ends(pairs).unionByName(crowds.select("set_key"))
+    sets = sets_of(wanted, "near-sets")
+    found, links = class_components(pairs, sets, percent, links, found)
     if not crowds.isEmpty():
         missed = saved(stragglers(crowds, found, classes, sets, percent), "near-missed")
         found = connected_components(links.unionByName(missed))

@@ -57,6 +57,15 @@ def test_stragglers_of_a_crowd_are_linked(spark, monkeypatch, similar):
     assert joined >= {s[0] for s in sets[20:]} if similar else not links
 
 
+def test_a_crowd_is_joined_by_few_pairs(spark, monkeypatch):
+    compared, likely_pairs = [], near_dedup.likely_pairs
+    monkeypatch.setattr(near_dedup, "likely_pairs", lambda pairs, *more: compared.append(pairs.count()) or likely_pairs(pairs, *more))
+    rows = spark.createDataFrame(list(enumerate(crowd(np.random.default_rng(10), 150, 3))), "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows, F.col("doc_id"), F.col("text"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(compared) < 6 * 150
+
+
 def test_nothing_has_no_groups(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(rows, F.col("doc_id"), F.col("text")).count() == 0
