@@ -283,6 +283,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def closest_of_two(pairs: DataFrame, most: int) -> DataFrame:
+    """Of the pairs between the same two components, the closest few.
+
+    A document next to a crowd has likely pairs with very many of its members,
+    and none but these can be among the closest pairs of either component.
+    """
+    two = Window.partitionBy(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).orderBy("apart", "a", "b")
+    return pairs.withColumn("rank", F.row_number().over(two)).where(F.col("rank") <= most)
+
+
 def class_components(
     pairs: DataFrame, sets: DataFrame, percent: int, links: DataFrame, found: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -305,13 +315,13 @@ def class_components(
             break
         chosen = pairs
         if most:
-            ends = pairs.select("*", F.explode(F.array("root_a", "root_b")).alias("end"))
+            ends = closest_of_two(pairs, most).select("*", F.explode(F.array("root_a", "root_b")).alias("end"))
             # Ranked within slices of a component first, so that no task sorts all pairs of a large one.
             slices = Window.partitionBy("end", F.pmod(F.xxhash64("a", "b"), F.lit(64))).orderBy("apart", "a", "b")
             whole = Window.partitionBy("end").orderBy("apart", "a", "b")
             ends = ends.withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= most)
             chosen = ends.withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= most)
-            chosen = chosen.select("a", "b", "n_shingles", "n_b").distinct()
+            chosen = saved(chosen.select("a", "b", "n_shingles", "n_b").distinct(), "near-chosen")
         links = saved(links.unionByName(confirmed(chosen, sets, percent)), "near-links")
         pairs = pairs.drop("root_a", "root_b")
         if most:

@@ -69,3 +69,12 @@ def test_a_crowd_is_joined_by_few_pairs(spark, monkeypatch):
 def test_nothing_has_no_groups(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(rows, F.col("doc_id"), F.col("text")).count() == 0
+
+
+def test_of_two_components_only_the_closest_pairs_are_ranked(spark):
+    # A text next to a crowd of 50, and one pair of two other texts.
+    pairs = [(i, 100, i, 1, 100) for i in range(50)] + [(200, 201, 5, 200, 201)]
+    pairs += [(101, i, 60 + i, 100, 1) for i in range(2, 50)]  # the other way round
+    rows = spark.createDataFrame(pairs, "a long, b long, apart int, root_a long, root_b long")
+    found = near_dedup.closest_of_two(rows, 3).select("a", "b").collect()
+    assert sorted(map(tuple, found)) == [(0, 100), (1, 100), (2, 100), (200, 201)]
