@@ -38,7 +38,8 @@ from fleetspark.llm.words import mix
 from fleetspark.session import work_dir
 
 END_ID = 0
-CACHED = 1 << 23  # characters of the words that an encoder remembers
+CACHED = 1 << 26  # bytes of memory for the words that an encoder remembers
+ENTRY = 150  # bytes that a word takes there besides its letters and ids
 PARTS = re.compile(
     r" ?[A-Za-z]++(?![^\x00-\x7F])"  # letters that no other letter follows
     r"| ?[!-&(-/:-@\[-`{-~]++(?=[\t\n\r 0-9A-Za-z]|\Z)"  # symbols, but apostrophes can start a word's ending
@@ -70,25 +71,30 @@ class Encoder(dict[str, bytes]):
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or "(?!)")
         self.model = self.tokenizer.model
-        self.held = 0
+        self.held, self.older = 0, {}
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.json,)
 
     def __missing__(self, part: str) -> bytes:
+        self[part] = found = self.older.pop(part, None) or self.look_up(part)
+        self.held += len(part) + len(found) + ENTRY
+        return found
+
+    def look_up(self, part: str) -> bytes:
         if part.isascii() and part.removeprefix(" ").isalpha():
             # Letters stand for themselves in the model's alphabet, and a space is written as one too.
             ids = [token.id for token in self.model.tokenize(part.replace(" ", "\u0120"))]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        self[part] = found = np.array(ids, self.kind).tobytes()
-        self.held += len(part)
-        return found
+        return np.array(ids, self.kind).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for text in texts:
-            if self.held > CACHED:
+            if self.held > CACHED // 2:
+                # Words not met since the last time are forgotten; frequent ones stay.
+                self.older = dict(self)
                 self.clear()
                 self.held = 0
             parts = [text] if self.special.search(text) else PARTS.findall(text)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import itertools
 import os
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,14 @@ def test_encoder_agrees_with_the_tokenizer():
         assert np.frombuffer(ids, "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_counts_the_memory_of_the_words_it_remembers():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
+        encoder = Encoder(f.read())
+    list(encoder.encode([" ".join(f"q{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(5000))]))
+    assert len(encoder) > 4000
+    assert encoder.held >= sys.getsizeof(encoder) + sum(sys.getsizeof(x) for pair in encoder.items() for x in pair)
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_salvage_recovers_records_around_damage(pack):
     # The archive is corrupted on purpose: its second record is overwritten near the end.
