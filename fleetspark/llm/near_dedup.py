@@ -30,6 +30,7 @@ TOKENS = 24  # minwise shingles kept per class: a root for each tree, the others
 SKETCH = 256  # bits
 SMALL_NODE = 8
 PIVOTS = 3
+CLOSEST = 4  # pairs of each component that are confirmed before all others
 DEPTH = 5
 BLOCK = 1 << 17  # shingles of members of a crowd that are compared at once
 
@@ -125,7 +126,8 @@ def candidate_pairs(classes: DataFrame, found: DataFrame) -> tuple[DataFrame, Da
     """Pairs ``a`` < ``b`` of classes that meet in a small node, or with a pivot of a large one.
 
     ``found`` has the components known so far (``node``, ``root``). Only pairs
-    between different ones are returned, and nodes within one are left out.
+    between different ones are returned, with both (``root_a``, ``root_b``), and
+    nodes within one are left out.
     Also returns ``node`` and ``set_key`` of the nodes that are still large at the last level.
     """
     roots = found.select(F.col("node").alias("set_key"), "root")
@@ -146,14 +148,16 @@ def candidate_pairs(classes: DataFrame, found: DataFrame) -> tuple[DataFrame, Da
             .groupBy("node")
             .agg(F.collect_list(F.struct(F.col("set_key").alias("b"), F.col("root").alias("root_b"))).alias("others"))
             .select("others", F.explode("others").alias("one"))
-            .select(F.col("one.b").alias("a"), F.explode(F.filter("others", lambda x: x["root_b"] != F.col("one.root_b"))).alias("other"))
+            .select("one", F.explode(F.filter("others", lambda x: x["root_b"] != F.col("one.root_b"))).alias("other"))
         )
         large = members.where(F.col("members") > SMALL_NODE)
         starred = large.select(
-            F.col("set_key").alias("a"), F.explode(F.filter("pivots", lambda x: x["root_b"] != F.col("root"))).alias("other")
+            F.struct(F.col("set_key").alias("b"), F.col("root").alias("root_b")).alias("one"),
+            F.explode(F.filter("pivots", lambda x: x["root_b"] != F.col("root"))).alias("other"),
         )
         for some in (together, starred):
-            pairs.append(some.select(F.least("a", "other.b").alias("a"), F.greatest("a", "other.b").alias("b")))
+            two = some.select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+            pairs.append(two.select(F.col("low.b").alias("a"), F.col("high.b"), F.col("low.root_b").alias("root_a"), F.col("high.root_b")))
         if large.isEmpty():
             break
         # One further minwise shingle, and for every third node a second one.
@@ -267,7 +271,7 @@ def likely_pairs(candidates: DataFrame, classes: DataFrame, percent: int) -> Dat
         .withColumn("apart", different_bits("bits", "bits_b"))
         .where(F.col("apart") <= most_apart(percent))
         .where(F.least("n_shingles", "n_b") * 100 >= F.greatest("n_shingles", "n_b") * percent)
-        .select("a", "b", "n_shingles", "n_b", "apart")
+        .select(*candidates.columns, "n_shingles", "n_b", "apart")
     )
 
 
@@ -293,41 +297,43 @@ def closest_of_two(pairs: DataFrame, most: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(two)).where(F.col("rank") <= most)
 
 
-def class_components(
-    pairs: DataFrame, sets: DataFrame, percent: int, links: DataFrame, found: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """``node`` and ``root`` of all classes with a confirmed link, and the links, from those known so far.
+def closest_pairs(pairs: DataFrame, most: int) -> DataFrame:
+    """The closest few pairs of every component."""
+    ends = closest_of_two(pairs, most).select("*", F.explode(F.array("root_a", "root_b")).alias("end"))
+    # Ranked within slices of a component first, so that no task sorts all pairs of a large one.
+    slices = Window.partitionBy("end", F.pmod(F.xxhash64("a", "b"), F.lit(64))).orderBy("apart", "a", "b")
+    whole = Window.partitionBy("end").orderBy("apart", "a", "b")
+    ends = ends.withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= most)
+    return ends.withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= most).select(pairs.columns).distinct()
 
-    Only links between different components matter. Each round therefore
-    confirms the most promising pairs of every component found so far, then
-    joins components; the last round takes every pair that is left.
+
+def joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (``node``, ``root``) after further links between them."""
+    return connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
+def class_components(pairs: DataFrame, sets: DataFrame, percent: int, found: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of all classes with a confirmed link, from those known so far.
+
+    Only links between different components matter. The most promising pairs
+    of every component are therefore confirmed first; of the others, only
+    those that still lie between two components. A text next to a crowd has
+    likely pairs with hundreds of its members, so the pairs are gone through once.
     """
-    for most in (1, 8, None):
-        roots = found.select("node", "root")
-        between = (
-            pairs.join(roots.withColumnsRenamed({"node": "a", "root": "root_a"}), "a", "left")
-            .join(roots.withColumnsRenamed({"node": "b", "root": "root_b"}), "b", "left")
-            .withColumns({"root_a": F.coalesce("root_a", "a"), "root_b": F.coalesce("root_b", "b")})
-            .where("root_a <> root_b")
-        )
-        pairs = saved(between.select("a", "b", "n_shingles", "n_b", "apart", "root_a", "root_b"), "near-pairs")
-        if pairs.isEmpty():
-            break
-        chosen = pairs
-        if most:
-            ends = closest_of_two(pairs, most).select("*", F.explode(F.array("root_a", "root_b")).alias("end"))
-            # Ranked within slices of a component first, so that no task sorts all pairs of a large one.
-            slices = Window.partitionBy("end", F.pmod(F.xxhash64("a", "b"), F.lit(64))).orderBy("apart", "a", "b")
-            whole = Window.partitionBy("end").orderBy("apart", "a", "b")
-            ends = ends.withColumn("rank", F.row_number().over(slices)).where(F.col("rank") <= most)
-            chosen = ends.withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= most)
-            chosen = saved(chosen.select("a", "b", "n_shingles", "n_b").distinct(), "near-chosen")
-        links = saved(links.unionByName(confirmed(chosen, sets, percent)), "near-links")
-        pairs = pairs.drop("root_a", "root_b")
-        if most:
-            pairs = pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti")
-        found = connected_components(links)
-    return found, links
+    chosen = saved(closest_pairs(pairs, CLOSEST), "near-chosen")
+    if chosen.isEmpty():
+        return found
+    found = joined(found, saved(confirmed(chosen, sets, percent), "near-links"))
+    roots = found.select("node", "root")
+    between = (
+        pairs.drop("root_a", "root_b")
+        .join(chosen.select("a", "b"), ["a", "b"], "left_anti")
+        .join(roots.withColumnsRenamed({"node": "a", "root": "root_a"}), "a", "left")
+        .join(roots.withColumnsRenamed({"node": "b", "root": "root_b"}), "b", "left")
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+    )
+    rest = saved(between.select("a", "b", "n_shingles", "n_b"), "near-pairs")
+    return found if rest.isEmpty() else joined(found, saved(confirmed(rest, sets, percent), "near-links"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent: int = 75) -> DataFrame:
@@ -369,16 +375,15 @@ def near_duplicates(documents: DataFrame, doc_id: Column, text: Column, percent:
 
     seeds = saved(likely_pairs(seed_pairs(classes), classes, percent), "near-seeds")
     sets = sets_of(ends(seeds), "near-seed-sets")
-    links = saved(confirmed(seeds, sets, percent), "near-links")
-    found = connected_components(links)
+    found = connected_components(saved(confirmed(seeds, sets, percent), "near-links"))
     candidates, crowds = candidate_pairs(classes, found)
     pairs = saved(likely_pairs(candidates, classes, percent), "near-pairs")
     wanted = ends(pairs).unionByName(crowds.select("set_key"))
     sets = sets_of(wanted, "near-sets")
-    found, links = class_components(pairs, sets, percent, links, found)
+    found = class_components(pairs, sets, percent, found)
     if not crowds.isEmpty():
         missed = saved(stragglers(crowds, found, classes, sets, percent), "near-missed")
-        found = connected_components(links.unionByName(missed))
+        found = found if missed.isEmpty() else joined(found, missed)
     roots = members.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "root", F.coalesce("root", "set_key")
     )

@@ -66,6 +66,25 @@ def test_a_crowd_is_joined_by_few_pairs(spark, monkeypatch):
     assert sum(compared) < 6 * 150
 
 
+def test_pairs_next_to_a_crowd_are_gone_through_once(spark, monkeypatch):
+    sizes, saved = [], near_dedup.saved
+
+    def counted(rows, name):
+        found = saved(rows, name)
+        sizes.extend([found.count()] if name == "near-pairs" else [])
+        return found
+
+    monkeypatch.setattr(near_dedup, "saved", counted)
+    chance = np.random.default_rng(11)
+    texts = crowd(chance, 80, 3)
+    # Each shares about two thirds of its shingles with all of the crowd, and fewer with one another.
+    texts += [" ".join(texts[0].split()[:50] + [f"y{chance.integers(10**9)}" for _ in range(12)]) for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows, F.col("doc_id"), F.col("text"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == groups(texts)
+    assert sizes[0] > 500 and sum(sizes[1:]) < sizes[0]
+
+
 def test_nothing_has_no_groups(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(rows, F.col("doc_id"), F.col("text")).count() == 0
