@@ -25,3 +25,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = next(line for line in plan.splitlines() if "drive_snapshots.parquet" in line)
     # Totals per quarter need no row date, so even `date` is pruned from the scan.
     assert "ReadSchema: struct<model:string,failure:int,source_file:string>" in scan
+
+
+def test_large_tables_are_read_in_small_shares(spark, scratch_dir):
+    path = f"{scratch_dir}/drive_snapshots.parquet"
+    with open(path, "wb") as file:
+        file.truncate(1 << 30)  # an empty gigabyte: only planned, never read
+    assert spark.read.schema("serial_number string").parquet(path).rdd.getNumPartitions() >= 32
